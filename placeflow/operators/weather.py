@@ -16,9 +16,9 @@ from placeflow.functions.text import city_label
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-def parsed_weather(payloads: DataFrame) -> DataFrame:
-    """Distinct landed rows with (lat, lon, fetched_at, temp_f, reason); reason is
-    null for a usable reading."""
+def parse_weather_rows(payloads: DataFrame) -> DataFrame:
+    """Every landed row as (lat, lon, fetched_at, _digest, reason, temp_f); reason
+    is null for a usable reading. Works on batch and streaming inputs."""
     v = F.try_parse_json(F.col("body"))
     main = F.try_variant_get(v, "$.main", "variant")
     temp = F.try_variant_get(v, "$.main.temp", "variant")
@@ -29,7 +29,7 @@ def parsed_weather(payloads: DataFrame) -> DataFrame:
         .when(F.is_variant_null(temp), F.lit("null_temp"))
         .when(~F.schema_of_variant(temp).rlike(_NUMBER_TYPES), F.lit("bad_temp"))
     )
-    parsed = payloads.select(
+    return payloads.select(
         "lat",
         "lon",
         "fetched_at",
@@ -37,9 +37,17 @@ def parsed_weather(payloads: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(reason.isNull(), F.try_variant_get(temp, "$", "double")).alias("temp_f"),
     )
+
+
+# A landed row is identified by its requested coordinates, time and body digest.
+ROW_KEY = ["lat", "lon", "fetched_at", "_digest"]
+
+
+def parsed_weather(payloads: DataFrame) -> DataFrame:
+    """Distinct landed rows, parsed."""
     # The parsed columns are functions of the body, so including them in the
     # key does not change which rows count as repeats.
-    return parsed.dropDuplicates(["lat", "lon", "fetched_at", "_digest", "reason", "temp_f"])
+    return parse_weather_rows(payloads).dropDuplicates([*ROW_KEY, "reason", "temp_f"])
 
 
 def weather_readings(payloads: DataFrame) -> DataFrame:
@@ -88,6 +96,18 @@ def weather_by_label(records: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def weather_measures(labels: DataFrame) -> DataFrame:
+    """Temperatures of ``weather_by_label`` rows as measures keyed by city name
+    (and by city and state), ordered by listing position."""
+    return labels.select(
+        F.col("city").alias("name"),
+        "state",
+        "city",
+        F.struct("page_id", "row_pos").alias("ord"),
+        F.col("temp_f").alias("value"),
+    )
+
+
 def unrequested_weather_readings(latest: DataFrame, records: DataFrame) -> DataFrame:
     """Coordinates with readings that no listed record requests."""
     requested = records.select("lat", "lon")

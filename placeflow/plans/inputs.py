@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placeflow.operators import bikes, records, weather
 from placeflow.sources.html import CITY_TABLE_CLASS, html_table_rows
@@ -26,8 +25,14 @@ class CityInputs:
         details: DataFrame | None = None,
         snapshots: DataFrame | None = None,
         css_class: str = CITY_TABLE_CLASS,
+        latest_readings: DataFrame | None = None,
+        detail_capacity: DataFrame | None = None,
     ):
+        """``latest_readings`` and ``detail_capacity`` may be given directly when a
+        stream maintains them; otherwise they are derived from the payloads."""
         self.pages = pages
+        self._latest_readings = latest_readings
+        self._detail_capacity = detail_capacity
         self.weather_payloads = weather_payloads
         self.catalog = catalog
         self.details = details
@@ -78,6 +83,8 @@ class CityInputs:
 
     @cached_property
     def latest_readings(self) -> DataFrame:
+        if self._latest_readings is not None:
+            return self._latest_readings
         return weather.latest_weather_reading(self.readings)
 
     @cached_property
@@ -88,13 +95,7 @@ class CityInputs:
 
     def weather_measures(self) -> DataFrame:
         """Temperatures keyed by city name, ordered by listing position."""
-        return self.weather_labels.select(
-            F.col("city").alias("name"),
-            F.col("state"),
-            F.col("city"),
-            F.struct("page_id", "row_pos").alias("ord"),
-            F.col("temp_f").alias("value"),
-        )
+        return weather.weather_measures(self.weather_labels)
 
     # -- bikes -----------------------------------------------------------------
     @cached_property
@@ -111,6 +112,8 @@ class CityInputs:
 
     @cached_property
     def detail_capacity(self) -> DataFrame:
+        if self._detail_capacity is not None:
+            return self._detail_capacity
         return bikes.detail_capacity(self.latest_details)
 
     @cached_property

@@ -22,6 +22,7 @@ from placeflow.session import new_work_dir
 from placeflow.sinks.files import json_object_body, report_lines, write_json_object, write_report
 from placeflow.sinks.store import TableStore
 from placeflow.sources.landed import Landed
+from placeflow.streaming import jobs as streams
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> CityInputs:
@@ -317,3 +318,75 @@ def full_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = load_ops.reloaded_city_rows(inputs.ranked, states)
     cities = jobs.bike_enrichment(jobs.weather_enrichment(cities, inputs), inputs)
     return jobs.summary_of(cities, states)
+
+
+# -- streams ----------------------------------------------------------------------
+def _run_stream(spark: SparkSession, data_dir: str, job: str, start):
+    """Run a stream over the landed table until all of it is processed."""
+    out = new_work_dir(spark, job)
+    query = start(Landed(spark, data_dir), out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    return out
+
+
+def _stream_of(landed: Landed, name: str) -> DataFrame:
+    return streams.landing_stream(landed.spark, landed.path(name), schemas.TABLES[name])
+
+
+def page_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, data_dir, "page_stream_records",
+        lambda landed, o, c: streams.start_page_records(_stream_of(landed, "city_pages"), o, c),
+    )
+    return streams.read_page_records(spark, out)
+
+
+def weather_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, data_dir, "weather_stream_latest",
+        lambda landed, o, c: streams.start_weather_latest(_stream_of(landed, "weather_payloads"), o, c),
+    )
+    return streams.read_weather_latest(spark, out)
+
+
+def weather_stream_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, data_dir, "weather_stream_city_upsert",
+        lambda landed, o, c: streams.start_weather_city_upsert(
+            _stream_of(landed, "weather_payloads"), landed.city_pages(), landed.city_bike(), o, c
+        ),
+    )
+    return streams.read_city_versions(spark, out)
+
+
+def hourly_state_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, data_dir, "hourly_state_temperature",
+        lambda landed, o, c: streams.start_hourly_state_temperature(
+            _stream_of(landed, "weather_payloads"), landed.city_pages(), o, c
+        ),
+    )
+    return streams.read_hourly_state_temperature(spark, out)
+
+
+def detail_stream_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, data_dir, "detail_stream_capacity",
+        lambda landed, o, c: streams.start_detail_capacity(_stream_of(landed, "detail_payloads"), o, c),
+    )
+    return streams.read_detail_capacity(spark, out)
+
+
+def detail_stream_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _run_stream(
+        spark, data_dir, "detail_stream_city_upsert",
+        lambda landed, o, c: streams.start_detail_city_upsert(
+            _stream_of(landed, "detail_payloads"),
+            landed.catalog_payloads(),
+            landed.bike_snapshot(),
+            landed.city_bike(),
+            o,
+            c,
+        ),
+    )
+    return streams.read_city_versions(spark, out)
