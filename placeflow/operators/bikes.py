@@ -106,6 +106,30 @@ def detail_capacity(latest: DataFrame) -> DataFrame:
     )
 
 
+def station_table_capacity(networks: DataFrame, stations: DataFrame) -> DataFrame:
+    """(network_id, fetched_at, capacity, valid) from stations landed as a table
+    of (network_id, free_bikes, empty_slots) rows instead of detail bodies.
+
+    The table is taken as the complete latest detail of every network in
+    ``networks``: a network without station rows has capacity 0. The per-station
+    sums combine map-side, so a network with many stations never gathers its
+    rows in one task.
+    """
+    per_network = stations.groupBy("network_id").agg(
+        F.sum(
+            F.coalesce(F.col("free_bikes").cast("bigint"), F.lit(0).cast("bigint"))
+            + F.coalesce(F.col("empty_slots").cast("bigint"), F.lit(0).cast("bigint"))
+        ).alias("_cap")
+    )
+    ids = networks.select("network_id").distinct()
+    return ids.join(per_network, "network_id", "left").select(
+        "network_id",
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.coalesce(F.col("_cap"), F.lit(0).cast("bigint")).alias("capacity"),
+        F.lit(True).alias("valid"),
+    )
+
+
 def station_rows(latest: DataFrame) -> DataFrame:
     """One row per station of each network's latest valid detail."""
     rows = latest.select(

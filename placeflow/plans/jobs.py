@@ -64,6 +64,16 @@ def summary_of(cities: DataFrame, states: DataFrame) -> DataFrame:
     return rollups.state_summary(rollups.join_states(cities, states))
 
 
+def full_load_summary(
+    ranked: DataFrame, states: DataFrame, weather_m: DataFrame | None, bike_m: DataFrame | None
+) -> DataFrame:
+    """Per-state summary when every ranked record is loaded at once (id = rank)
+    and both measures are then updated by city name."""
+    cities = loading.reloaded_city_rows(ranked, states)
+    cities = update_by_name(update_by_name(cities, weather_m, "temp_f"), bike_m, "bikes")
+    return summary_of(cities, states)
+
+
 # -- committed jobs ------------------------------------------------------------
 def run_states_extend(inputs: CityInputs, store: TableStore) -> DataFrame:
     """Add unseen state codes; writes a new version only when a code is new."""

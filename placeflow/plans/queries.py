@@ -315,9 +315,7 @@ def full_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
     store = _store(spark, data_dir, "full_state_summary")
     states = jobs.run_states_extend(inputs, store)
-    cities = load_ops.reloaded_city_rows(inputs.ranked, states)
-    cities = jobs.bike_enrichment(jobs.weather_enrichment(cities, inputs), inputs)
-    return jobs.summary_of(cities, states)
+    return jobs.full_load_summary(inputs.ranked, states, inputs.weather_measures(), inputs.bike_measures())
 
 
 # -- streams ----------------------------------------------------------------------
