@@ -44,10 +44,17 @@ ROW_KEY = ["lat", "lon", "fetched_at", "_digest"]
 
 
 def parsed_weather(payloads: DataFrame) -> DataFrame:
-    """Distinct landed rows, parsed."""
-    # The parsed columns are functions of the body, so including them in the
-    # key does not change which rows count as repeats.
-    return parse_weather_rows(payloads).dropDuplicates([*ROW_KEY, "reason", "temp_f"])
+    """Distinct landed rows, parsed.
+
+    The parsed columns are functions of the body, so every repeat of a row
+    carries the same ones; they are carried as an aggregate value rather than
+    as grouping keys. That keeps later filters on them above the aggregation,
+    so the parse runs once per row in the tasks that read the payloads.
+    """
+    distinct = parse_weather_rows(payloads).groupBy(*ROW_KEY).agg(
+        F.max(F.struct("reason", "temp_f")).alias("_p")
+    )
+    return distinct.select(*ROW_KEY, F.col("_p.reason").alias("reason"), F.col("_p.temp_f").alias("temp_f"))
 
 
 def weather_readings(payloads: DataFrame) -> DataFrame:

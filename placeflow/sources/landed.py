@@ -30,17 +30,33 @@ class Landed:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Read a table of large text bodies (pages, JSON payloads) so that
+        parsing uses every core.
+
+        Parquet splits a scan at row-group boundaries, so a few large landed
+        files can give fewer scan tasks than there are cores, and then parsing
+        runs in a handful of tasks. Only in that case are the rows spread
+        round-robin over the default parallelism; a large landing folder
+        already yields many scan tasks and is read as it is, without a shuffle.
+        """
+        df = self.read(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
+
     def city_pages(self) -> DataFrame:
-        return self.read("city_pages")
+        return self.read_spread("city_pages")
 
     def weather_payloads(self) -> DataFrame:
-        return self.read("weather_payloads")
+        return self.read_spread("weather_payloads")
 
     def catalog_payloads(self) -> DataFrame:
         return self.read("catalog_payloads")
 
     def detail_payloads(self) -> DataFrame:
-        return self.read("detail_payloads")
+        return self.read_spread("detail_payloads")
 
     def bike_snapshot(self) -> DataFrame:
         return self.read("bike_snapshot")
