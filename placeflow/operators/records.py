@@ -58,7 +58,25 @@ def classify_rows(rows: DataFrame) -> DataFrame:
     return _typed(rows).where(F.col("n_cells") >= MIN_CELLS).withColumn("reason", _reason())
 
 
-def records_from(classified: DataFrame) -> DataFrame:
+def records_from(classified: DataFrame, strict: bool = False) -> DataFrame:
+    """The rows that parse, as records. By default a row that does not parse is
+    left out (``rejects_from`` reports it), so one bad row never stops a large
+    load; with ``strict`` the job fails on the first such row instead."""
+    if strict:
+        classified = classified.withColumn(
+            "reason",
+            F.when(
+                F.col("reason").isNotNull(),
+                F.raise_error(
+                    F.format_string(
+                        "city row does not parse: page %d row %d (%s)",
+                        F.col("page_id"),
+                        F.col("row_pos"),
+                        F.col("reason"),
+                    )
+                ),
+            ),
+        )
     return classified.where(F.col("reason").isNull()).select(
         "page_id", "row_pos", "city", "state", "pop", "lat", "lon"
     )
@@ -75,10 +93,11 @@ def rejects_from(classified: DataFrame) -> DataFrame:
     )
 
 
-def city_records(rows: DataFrame) -> DataFrame:
+def city_records(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Rows of full length that parse, as (page_id, row_pos, city, state, pop,
-    lat, lon); nothing is deduplicated."""
-    return records_from(classify_rows(rows))
+    lat, lon); nothing is deduplicated. ``strict`` fails on a row that does not
+    parse instead of leaving it out."""
+    return records_from(classify_rows(rows), strict)
 
 
 def rejected_city_rows(rows: DataFrame) -> DataFrame:

@@ -141,3 +141,24 @@ def test_enriched_state_summary(spark, case):
     assert got.keys() == exp.keys()
     for k in exp:
         assert _close(got[k][0], exp[k][0]) and _close(got[k][1], exp[k][1]) and got[k][2] == exp[k][2], k
+
+
+def test_strict_records_fail_on_a_bad_row(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from placeflow.operators import records
+
+    # Made-up table rows for the test: one full row that parses, one cut short.
+    good = [{"text": "Springfield", "link_title": "Springfield, Illinois"}, {"text": "IL", "link_title": None}]
+    good += [{"text": "x", "link_title": None}, {"text": "114,394", "link_title": None}]
+    good += [{"text": "", "link_title": None}] * 5
+    good += [{"text": "39°48′N 89°39′W / 39.80°N 89.65°W / 39.80; -89.65", "link_title": None}]
+    short = good[:6]
+    rows = spark.createDataFrame(
+        [(1, 1, good), (1, 2, short)],
+        "page_id bigint, row_pos int, cells array<struct<text:string,link_title:string>>",
+    )
+    assert [r.city for r in records.city_records(rows).collect()] == ["Springfield"]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        records.city_records(rows, strict=True).collect()
