@@ -389,3 +389,47 @@ def summary(cities, states):
 
 def digest(s: str) -> str:
     return hashlib.sha256(s.encode()).hexdigest()
+
+
+# -- loading ---------------------------------------------------------------------
+def seen_states(recs):
+    """{state: seen_order} over all records in source order."""
+    first = {}
+    for rec in sorted(recs, key=lambda r: (r[0], r[1])):
+        first.setdefault(rec[3], len(first) + 1)
+    return first
+
+
+def extend_states(states, recs):
+    """{id: state}: existing rows plus unseen codes numbered after the top id."""
+    out = {s["id"]: s["state"] for s in states}
+    existing = set(out.values())
+    top = max(out, default=0)
+    for state, _ in sorted(seen_states(recs).items(), key=lambda kv: kv[1]):
+        if state not in existing:
+            top += 1
+            out[top] = state
+    return out
+
+
+def load_rows(keyed, states_by_id, n, max_id, last_rank=None):
+    """Fact rows for records ranked past n (up to last_rank), ids after max_id."""
+    ids = {state: i for i, state in states_by_id.items()}
+    rows = []
+    for rank, _, _, city, state, pop, lat, lon in sorted(keyed.values()):
+        if rank > n and (last_rank is None or rank <= last_rank) and state in ids:
+            rows.append(
+                {"id": max_id + rank - n, "city": city, "state_id": ids[state], "lon": lon, "lat": lat,
+                 "bikes": None, "pop": pop, "temp_f": None}
+            )
+    return rows
+
+
+def enrich(cities, tables):
+    """Temperatures, then capacities, matched by city name."""
+    keyed = deduped(records(table_rows(tables["city_pages"])))
+    labels = weather_labels(keyed, latest_readings(tables["weather_payloads"]))
+    cities = update_by_name(cities, [(c, temp) for _, _, c, _, temp in labels], "temp_f")
+    bm = bike_measures(tables["catalog_payloads"], tables["detail_payloads"], tables["bike_snapshot"])
+    measures = None if bm is None else [(label.split(",")[0], v) for label, v in bm]
+    return update_by_name(cities, measures, "bikes")
