@@ -85,18 +85,24 @@ def run_states_extend(inputs: CityInputs, store: TableStore) -> DataFrame:
     return store.read(STATES, schemas.STATES)
 
 
-def run_batch_load(inputs: CityInputs, store: TableStore, size: int | None = loading.BATCH_SIZE) -> DataFrame:
+def run_batch_load(
+    inputs: CityInputs, store: TableStore, size: int | None = loading.BATCH_SIZE, prepare=None
+) -> DataFrame:
     """Append the next ``size`` records (all remaining ones when size is None)
-    to the city table. Returns the appended rows as written."""
+    to the city table. ``prepare`` may transform the new rows before they are
+    appended. Returns the appended rows as written."""
     states = store.read(STATES, schemas.STATES)
     cities = store.read(CITIES, schemas.CITIES)
     if size is None:
         rows = loading.remaining_city_rows(inputs.ranked, cities, states)
     else:
         rows = loading.new_city_rows(loading.next_batch(inputs.ranked, cities, size), states)
+    rows = rows.select(*CITY_COLUMNS)
+    if prepare is not None:
+        rows = prepare(rows).select(*CITY_COLUMNS)
     # Materialise the new rows before appending: they are computed from the
     # table being appended to.
-    rows = rows.select(*CITY_COLUMNS).checkpoint(eager=True)
+    rows = rows.checkpoint(eager=True)
     if not rows.isEmpty():
         store.append(CITIES, rows, schemas.CITIES)
     return rows
@@ -190,8 +196,13 @@ def load_until_complete(
 ) -> DataFrame:
     """Repeat ``incremental_run`` until a run loads no row, then write the report.
 
-    The measures do not change between runs, so they are materialised once;
-    each run then only appends its batch and re-applies the two updates.
+    The measures do not change between runs, so they are materialised once.
+    An update by name sets each row from its own city name alone, so a row
+    updated by one run keeps its values in every later run: the first run
+    updates the whole table and commits it as a new version, and each later
+    run only updates its new batch before appending it. A run then costs the
+    size of its batch, not of the table, and every committed version equals
+    the table that re-applying both updates to all rows would give.
     """
     inputs = CityInputs(
         landed_inputs.pages,
@@ -204,14 +215,21 @@ def load_until_complete(
     weather_m = inputs.weather_measures().checkpoint(eager=True)
     bike_m = inputs.bike_measures()
     bike_m = bike_m.checkpoint(eager=True) if bike_m is not None else None
+
+    def update(rows: DataFrame) -> DataFrame:
+        return update_by_name(update_by_name(rows, weather_m, "temp_f"), bike_m, "bikes")
+
     runs = 0
     while max_runs is None or runs < max_runs:
         runs += 1
-        run_states_extend(inputs, store)
-        appended = run_batch_load(inputs, store, size)
-        cities = store.read(CITIES, schemas.CITIES)
-        updated = update_by_name(update_by_name(cities, weather_m, "temp_f"), bike_m, "bikes")
-        store.write(CITIES, updated)
+        if runs == 1:
+            # The records do not change within one call, so the states written
+            # by the first run already hold every code.
+            run_states_extend(inputs, store)
+            appended = run_batch_load(inputs, store, size)
+            store.write(CITIES, update(store.read(CITIES, schemas.CITIES)))
+        else:
+            appended = run_batch_load(inputs, store, size, prepare=update)
         if appended.isEmpty():
             break
     run_state_report(store, "report")
