@@ -3,6 +3,10 @@
 Each property is lazy and cached on the object, so a job that needs the same
 intermediate twice (records for the batch and for the weather labels, network
 capacities for the source choice and for the measures) builds one plan for it.
+The parsed outputs that several steps read (city records, the newest reading
+per coordinate, the capacity per network) are checkpointed on first use: they
+are far smaller than the pages and payloads they come from, so each body is
+parsed once per job however many steps use it.
 """
 
 from __future__ import annotations
@@ -60,7 +64,7 @@ class CityInputs:
 
     @cached_property
     def records(self) -> DataFrame:
-        return records.records_from(self.classified)
+        return records.records_from(self.classified).checkpoint(eager=True)
 
     @cached_property
     def latest_records(self) -> DataFrame:
@@ -85,7 +89,7 @@ class CityInputs:
     def latest_readings(self) -> DataFrame:
         if self._latest_readings is not None:
             return self._latest_readings
-        return weather.latest_weather_reading(self.readings)
+        return weather.latest_weather_reading(self.readings).checkpoint(eager=True)
 
     @cached_property
     def weather_labels(self) -> DataFrame:
@@ -114,7 +118,7 @@ class CityInputs:
     def detail_capacity(self) -> DataFrame:
         if self._detail_capacity is not None:
             return self._detail_capacity
-        return bikes.detail_capacity(self.latest_details)
+        return bikes.detail_capacity(self.latest_details).checkpoint(eager=True)
 
     @cached_property
     def network_capacity(self) -> DataFrame:
