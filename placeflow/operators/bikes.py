@@ -280,7 +280,17 @@ def bike_source_choice(
         .when(F.col("n_invalid") > 0, fallback)
         .otherwise(F.lit("live"))
     )
-    return cat.crossJoin(nets).crossJoin(snap).select(
+    # The network and snapshot aggregates are single values, attached to the
+    # one catalog row as scalar subqueries.
+    status = cat.select(
+        "n_catalog",
+        "_unparsed",
+        "_no_networks",
+        nets.select("n_us_networks").scalar().alias("n_us_networks"),
+        nets.select("n_invalid").scalar().alias("n_invalid"),
+        snap.select("_has_snapshot").scalar().alias("_has_snapshot"),
+    )
+    return status.select(
         source.alias("source"),
         F.col("n_catalog").cast("bigint").alias("n_catalog"),
         F.col("n_us_networks").cast("bigint").alias("n_us_networks"),

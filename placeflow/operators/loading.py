@@ -22,28 +22,28 @@ def extend_states(states: DataFrame, seen: DataFrame) -> DataFrame:
 
     The window numbers only the new codes, a set bounded by the number of codes.
     """
-    top = states.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_top"))
+    top = states.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
     new = seen.select("state", "seen_order").join(states.select("state"), "state", "left_anti")
-    numbered = new.crossJoin(top).select(
-        (F.col("_top") + F.row_number().over(Window.orderBy("seen_order"))).cast("bigint").alias("id"),
+    numbered = new.select(
+        (top + F.row_number().over(Window.orderBy("seen_order"))).cast("bigint").alias("id"),
         "state",
     )
     return states.select("id", "state").unionByName(numbered)
 
 
-def cursor(cities: DataFrame) -> DataFrame:
-    """One row: n, the number of stored rows, and max_id, the largest id (0 when
-    empty)."""
-    return cities.agg(
-        F.count(F.lit(1)).cast("bigint").alias("_n"),
-        F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_max_id"),
-    )
+def with_cursor(ranked: DataFrame, cities: DataFrame) -> DataFrame:
+    """``ranked`` with the load cursor as columns: _n, the number of stored rows,
+    and _max_id, the largest stored id (0 when empty). Both are scalar
+    subqueries over the stored table, evaluated once per query."""
+    n = cities.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+    max_id = cities.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    return ranked.withColumn("_n", n).withColumn("_max_id", max_id)
 
 
 def next_batch(ranked: DataFrame, cities: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Records ranked just past the load cursor: n < rank <= n + size."""
     return (
-        ranked.crossJoin(cursor(cities))
+        with_cursor(ranked, cities)
         .where((F.col("rank") > F.col("_n")) & (F.col("rank") <= F.col("_n") + size))
         .select("rank", "city", "state", "pop", "lat", "lon", "_n", "_max_id")
     )
@@ -74,7 +74,7 @@ def new_city_rows(batch: DataFrame, states: DataFrame) -> DataFrame:
 def remaining_city_rows(ranked: DataFrame, cities: DataFrame, states: DataFrame) -> DataFrame:
     """Every record past the cursor as new fact rows: what loading batch after
     batch until nothing is left appends, whatever the batch size."""
-    rest = ranked.crossJoin(cursor(cities)).where(F.col("rank") > F.col("_n"))
+    rest = with_cursor(ranked, cities).where(F.col("rank") > F.col("_n"))
     return new_city_rows(rest, states)
 
 
