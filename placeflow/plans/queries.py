@@ -354,7 +354,7 @@ def weather_stream_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             _stream_of(landed, "weather_payloads"), landed.city_pages(), landed.city_bike(), o, c
         ),
     )
-    return streams.read_city_versions(spark, out)
+    return streams.read_weather_city_table(spark, out)
 
 
 def hourly_state_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

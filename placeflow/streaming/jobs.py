@@ -53,10 +53,14 @@ def _log_writer(out_dir: str, then=None):
     return write
 
 
-def _start(frame: DataFrame, mode: str, out_dir: str, checkpoint: str, then=None, available_now=True) -> StreamingQuery:
+def _start(
+    frame: DataFrame, mode: str, out_dir: str, checkpoint: str, then=None, available_now=True, write=None
+) -> StreamingQuery:
+    """Start ``frame`` with foreachBatch: ``write`` when given, else the logging
+    writer followed by ``then``."""
     writer = (
         frame.writeStream.outputMode(mode)
-        .foreachBatch(_log_writer(out_dir, then))
+        .foreachBatch(write or _log_writer(out_dir, then))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -112,22 +116,68 @@ def read_weather_latest(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_weather_city_upsert(
     payloads: DataFrame, pages: DataFrame, cities: DataFrame, out_dir: str, checkpoint: str, available_now=True
 ) -> StreamingQuery:
-    """After each micro-batch, rewrite the city table's temperatures from the
-    readings so far into ``<out_dir>/cities/batch=<id>``.
-
-    Each version is derived from the stored table as it was before the stream,
-    so re-running a batch rewrites the same version and the last version equals
-    the batch weather job over all readings.
+    """Merge updated temperatures into the city table after each micro-batch.
+
+    The stored table is written once as ``<out_dir>/cities_base``. A
+    micro-batch changes the newest reading of some coordinates; only cities
+    named like a record listed at one of those coordinates can change, so the
+    batch recomputes the temperature of those names from the readings so far
+    and logs just their rows, (id, temp_f), under
+    ``<out_dir>/cities_log/batch=<id>``. The current table is the base with
+    the newest logged temperature of each id (``read_weather_city_table``).
+    A replayed batch overwrites its own log folder, and the last value of
+    every name equals what the batch weather job gives over all readings.
     """
-    base = cities.select(*CITY_COLUMNS).checkpoint(eager=True)
-    records_df = CityInputs(pages).latest_records.checkpoint(eager=True)
+    spark = cities.sparkSession
+    base_path = f"{out_dir}/cities_base"
+    if not _exists(spark, f"{base_path}/_SUCCESS"):
+        cities.select(*CITY_COLUMNS).write.mode("overwrite").parquet(base_path)
+    base = spark.read.schema(CITIES).parquet(base_path)
+    records_df = CityInputs(pages).latest_records
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id}")
+        session = batch.sparkSession
+        changed = session.read.parquet(f"{out_dir}/log/batch={batch_id}").select("lat", "lon")
+        names = records_df.join(changed, ["lat", "lon"], "left_semi").select("city").distinct()
+        named = records_df.join(names, "city", "left_semi")
+        labels = weather.weather_by_label(named, read_weather_latest(session, out_dir))
+        rows = base.join(names, "city", "left_semi")
+        updated = update_by_name(rows, weather.weather_measures(labels), "temp_f")
+        updated.select("id", "temp_f").write.mode("overwrite").parquet(f"{out_dir}/cities_log/batch={batch_id}")
 
-    def upsert(spark: SparkSession, batch_id: int) -> None:
-        labels = weather.weather_by_label(records_df, read_weather_latest(spark, out_dir))
-        updated = update_by_name(base, weather.weather_measures(labels), "temp_f")
-        updated.write.mode("overwrite").parquet(f"{out_dir}/cities/batch={batch_id}")
+    return _start(latest_reading_updates(payloads), "update", out_dir, checkpoint, None, available_now, merge)
 
-    return start_weather_latest(payloads, out_dir, checkpoint, upsert, available_now)
+
+WEATHER_CITY_LOG = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("temp_f", T.DoubleType()), T.StructField("batch", T.LongType())]
+)
+
+
+def read_weather_city_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The city table as merged so far: base rows, each with the temperature of
+    its newest logged update."""
+    base = spark.read.schema(CITIES).parquet(f"{out_dir}/cities_base")
+    log_path = f"{out_dir}/cities_log"
+    if not _exists(spark, log_path):
+        return base
+    log = spark.read.schema(WEATHER_CITY_LOG).parquet(log_path)
+    newest = log.groupBy("id").agg(F.max(F.struct("batch", "temp_f")).alias("_u"))
+    merged = base.join(newest, "id", "left")
+    return merged.select(
+        *[
+            F.when(F.col("_u").isNotNull(), F.col("_u.temp_f")).otherwise(F.col("temp_f")).alias("temp_f")
+            if c == "temp_f"
+            else F.col(c)
+            for c in CITY_COLUMNS
+        ]
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def read_city_versions(spark: SparkSession, out_dir: str) -> DataFrame:

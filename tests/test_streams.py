@@ -109,3 +109,17 @@ def test_hourly_state_temperature(spark):
     exp = Counter(duck._norm((s, h, sum(v) / len(v), len(v))) for (s, h), v in acc.items())
     got = duck.spark_rows(Q.hourly_state_temperature(spark, d))
     assert got == exp
+
+
+def test_weather_city_upsert_across_a_restart(spark):
+    d = data_dir(FOLDER)
+    landed = Landed(spark, d)
+    landing, files = _land_in_pieces(landed.path("weather_payloads"), 4, repeat_first=True)
+    out = new_work_dir(spark, "weather_upsert_restart")
+    ckpt = f"{out}/_checkpoint"
+    for part in (files[:2], files[2:]):
+        _arrive(landing, part)
+        frame = streams.landing_stream(spark, landing, schemas.WEATHER_PAYLOADS, max_files_per_trigger=1)
+        streams.start_weather_city_upsert(frame, landed.city_pages(), landed.city_bike(), out, ckpt).awaitTermination()
+    got = duck.spark_rows(streams.read_weather_city_table(spark, out))
+    assert got == duck.spark_rows(Q.weather_enrichment(spark, d))
