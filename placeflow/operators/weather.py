@@ -121,3 +121,20 @@ def unrequested_weather_readings(latest: DataFrame, records: DataFrame) -> DataF
     return latest.join(requested, ["lat", "lon"], "left_anti").select(
         "lat", "lon", "n_readings", F.col("fetched_at").alias("last_fetched_at")
     )
+
+
+def stale_weather_coordinates(records: DataFrame, latest: DataFrame, max_age_hours: float = 24.0) -> DataFrame:
+    """Coordinates requested by deduplicated records whose newest reading is more
+    than ``max_age_hours`` older than the newest reading of all, or that have
+    no reading: the coordinates a refetch should target.
+
+    Age is measured from the newest reading landed rather than the wall clock,
+    so the result depends only on the data.
+    """
+    newest = latest.agg(F.max("fetched_at")).scalar()
+    coords = records.groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("bigint").alias("n_records"))
+    joined = coords.join(latest.select("lat", "lon", F.col("fetched_at").alias("last_fetched_at")), ["lat", "lon"], "left")
+    age = (F.unix_micros(newest) - F.unix_micros(F.col("last_fetched_at"))) / F.lit(3.6e9)
+    return joined.select("lat", "lon", "n_records", "last_fetched_at", age.alias("age_hours")).where(
+        F.col("last_fetched_at").isNull() | (F.col("age_hours") > F.lit(max_age_hours))
+    )

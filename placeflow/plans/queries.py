@@ -215,6 +215,12 @@ def update_weather_name_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.weather_enrichment_name_state(landed.city_bike(), landed.states(), _inputs(spark, data_dir))
 
 
+def stale_weather_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested coordinates with no reading, or none within a day of the newest."""
+    inputs = _inputs(spark, data_dir)
+    return weather.stale_weather_coordinates(inputs.latest_records, inputs.latest_readings)
+
+
 def approx_median_temp_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.approx_median_temp_by_state(_inputs(spark, data_dir).weather_labels)
 

@@ -178,3 +178,21 @@ def test_approximate_sketches(spark, case):
         target = math.ceil(n / 2)
         positions = [i + 1 for i, v in enumerate(values) if v == r.approx_median]
         assert any(abs(p - target) <= 0.01 * n for p in positions)
+
+
+def test_stale_weather_coordinates(spark, case):
+    d, t, _, keyed = case
+    latest = model.latest_readings(t["weather_payloads"])
+    newest = max(v[0] for v in latest.values())
+    counts = {}
+    for rec in keyed.values():
+        counts[(rec[6], rec[7])] = counts.get((rec[6], rec[7]), 0) + 1
+    exp = {}
+    for coord, n in counts.items():
+        last = latest[coord][0] if coord in latest else None
+        age = None if last is None else (newest - last).total_seconds() / 3600
+        if last is None or age > 24:
+            exp[coord] = (n, last, None if age is None else round(age, 6))
+    got = {(r.lat, r.lon): (r.n_records, r.last_fetched_at, None if r.age_hours is None else round(r.age_hours, 6))
+           for r in Q.stale_weather_coordinates(spark, d).collect()}
+    assert got == exp
