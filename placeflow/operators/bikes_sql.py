@@ -1,4 +1,4 @@
-"""Reference SQL of the bike payload queries, in DuckDB dialect, over views
+"""SQL statements of the bike payload queries, in DuckDB dialect, over views
 named catalog_payloads and detail_payloads.
 
 The DataFrame versions in ``bikes`` parse bodies into VARIANTs and fold each
@@ -83,3 +83,16 @@ from ({NETWORK_CAPACITY_SQL})
 where valid and label is not null
 group by label
 """
+
+INVALID_BIKE_PAYLOADS_SQL = f"""
+select case when not coalesce(json_valid(body), false) then 'catalog_unparsed' else 'catalog_no_networks' end as kind,
+       payload_id, cast(null as varchar) as network_id, fetched_at, cast(null as boolean) as is_latest
+from catalog_payloads
+where not coalesce(json_valid(body), false) or coalesce(json_type(body, '$.networks'), '') <> 'ARRAY'
+union all
+select 'detail_invalid' as kind, cast(null as bigint) as payload_id, d.network_id, d.fetched_at,
+       d.fetched_at = l.fetched_at and d.body = l.body as is_latest
+from (select distinct network_id, fetched_at, body from detail_payloads) d
+join ({_LATEST_DETAILS}) l on d.network_id = l.network_id
+where not coalesce(json_valid(d.body), false) or coalesce(json_type(d.body, '$.network.stations'), '') <> 'ARRAY'
+"""

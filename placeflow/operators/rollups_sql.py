@@ -1,4 +1,4 @@
-"""Reference SQL of the stored-table rollups, in DuckDB dialect, over views
+"""SQL statements of the stored-table rollups, in DuckDB dialect, over views
 named after the tables (city_bike, states).
 
 Each statement says in plain SQL what the DataFrame version in ``rollups``

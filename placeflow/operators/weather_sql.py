@@ -1,4 +1,4 @@
-"""Reference SQL of the weather payload queries, in DuckDB dialect, over a
+"""SQL statements of the weather payload queries, in DuckDB dialect, over a
 view named weather_payloads.
 
 The DataFrame versions in ``weather`` parse each body once into a VARIANT;

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a data folder and compare with Spark rows."""
+"""Run SQL statements in DuckDB over a data folder and compare with Spark rows."""
 
 from __future__ import annotations
 

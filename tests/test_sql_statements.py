@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns exactly the rows DuckDB
+"""Each query with an SQL statement of its result returns exactly the rows DuckDB
 computes from that statement, on the small scale and on the copy with nulls,
 repeats and repeated keys."""
 
@@ -33,12 +33,13 @@ CASES = {
     "station_rows": bikes_sql.STATION_ROWS_SQL,
     "network_capacity": bikes_sql.NETWORK_CAPACITY_SQL,
     "label_capacity": bikes_sql.LABEL_CAPACITY_SQL,
+    "invalid_bike_payloads": bikes_sql.INVALID_BIKE_PAYLOADS_SQL,
 }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_sql(spark, name, folder):
     d = data_dir(folder)
     got = duck.spark_rows(getattr(Q, name)(spark, d))
     exp = duck.rows(CASES[name], d)
