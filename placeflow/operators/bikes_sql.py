@@ -96,3 +96,35 @@ from (select distinct network_id, fetched_at, body from detail_payloads) d
 join ({_LATEST_DETAILS}) l on d.network_id = l.network_id
 where not coalesce(json_valid(d.body), false) or coalesce(json_type(d.body, '$.network.stations'), '') <> 'ARRAY'
 """
+
+# Where this run's capacities come from: 'snapshot' when a catalog body is not
+# JSON, 'none' when one has no networks array, 'snapshot' when a listed US
+# network has no valid latest detail, else 'live'; 'snapshot' is 'none' when no
+# saved object exists.
+BIKE_SOURCE_CHOICE_SQL = f"""
+with cat as (
+  select count(*) as n_catalog,
+         coalesce(bool_or(not coalesce(json_valid(body), false)), false) as unparsed,
+         coalesce(bool_or(coalesce(json_valid(body), false)
+                          and coalesce(json_type(body, '$.networks'), '') <> 'ARRAY'), false) as no_networks
+  from catalog_payloads
+),
+nets as (
+  select count(*) as n_us_networks, coalesce(sum(case when valid then 0 else 1 end), 0) as n_invalid
+  from ({NETWORK_CAPACITY_SQL})
+),
+snap as (
+  select coalesce(bool_or(coalesce(json_valid(body), false) and json_type(body) = 'OBJECT'), false) as has_snapshot
+  from bike_snapshot
+)
+select case
+         when unparsed then case when has_snapshot then 'snapshot' else 'none' end
+         when no_networks then 'none'
+         when n_invalid > 0 then case when has_snapshot then 'snapshot' else 'none' end
+         else 'live'
+       end as source,
+       cast(n_catalog as bigint) as n_catalog,
+       cast(n_us_networks as bigint) as n_us_networks,
+       cast(n_invalid as bigint) as n_invalid
+from cat, nets, snap
+"""

@@ -34,6 +34,7 @@ CASES = {
     "network_capacity": bikes_sql.NETWORK_CAPACITY_SQL,
     "label_capacity": bikes_sql.LABEL_CAPACITY_SQL,
     "invalid_bike_payloads": bikes_sql.INVALID_BIKE_PAYLOADS_SQL,
+    "bike_source_choice": bikes_sql.BIKE_SOURCE_CHOICE_SQL,
 }
 
 
