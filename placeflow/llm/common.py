@@ -63,3 +63,54 @@ def mix64(x: np.ndarray) -> np.ndarray:
     x *= np.uint64(0xD6E8FEB86659FD93)
     x ^= x >> np.uint64(32)
     return x
+
+
+#: Name of the column that deals documents out to buckets.
+BUCKET = "__bucket"
+#: Text of about this size is handled together in one bucket.
+BUCKET_BYTES = 24 * 2**20
+
+
+def bucketed(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, int]:
+    """Documents with a bucket number from the hash of their id, and how many
+    buckets there are: as many as keep each near ``bucket_bytes`` of text."""
+    total = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
+    count = max(1, -(-total // bucket_bytes))
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    return docs.withColumn(BUCKET, bucket), int(count)
+
+
+#: Distinct key hashes of one bucket that belong to one shard, with a count each.
+PACKETS = "bucket int, shard int, hashes binary, counts binary"
+PACKET_SCHEMA = pa.schema(
+    [
+        ("bucket", pa.int32()),
+        ("shard", pa.int32()),
+        ("hashes", pa.binary()),
+        ("counts", pa.binary()),
+    ]
+)
+
+
+def packets(bucket: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    """Split a bucket's distinct 64-bit hashes and their counts by shard."""
+    shard = (hashes % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    rows = [
+        (k, order[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a
+    ]
+    return pa.table(
+        [
+            pa.array([bucket] * len(rows), pa.int32()),
+            pa.array([k for k, _ in rows], pa.int32()),
+            pa.array([hashes[at].astype("<u8").tobytes() for _, at in rows], pa.binary()),
+            pa.array([counts[at].astype("<u4").tobytes() for _, at in rows], pa.binary()),
+        ],
+        schema=PACKET_SCHEMA,
+    )
+
+
+def unpack(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    """Numpy views of a column of packed integers."""
+    return [np.frombuffer(x, kind) for x in column.to_pylist()]
