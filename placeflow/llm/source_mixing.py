@@ -26,6 +26,9 @@ MOST_COPIES = 2
 #: Documents of a source that one task balances together.
 CELL_ROWS = 20_000
 
+#: The shortest documents, which a flight leaves for the landing step to choose from.
+SPARE = 10
+
 NEARLY = 1e-9
 
 
@@ -59,11 +62,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def fly(chance: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
     """Move chances to 0 or 1 while their sum and the sum of chance times size stay
-    the same; at most two of them remain between."""
+    the same. The last ``SPARE`` are left as they are; of the others, at most two
+    remain between."""
     chance = chance.copy()
     draw = random.Random(seed).random
     active: list[int] = []
-    waiting = iter(np.flatnonzero((chance > NEARLY) & (chance < 1 - NEARLY)).tolist())
+    open_ = np.flatnonzero((chance > NEARLY) & (chance < 1 - NEARLY)).tolist()
+    waiting = iter(open_[: max(0, len(open_) - SPARE)])
     p, s = chance.tolist(), size.tolist()
     while True:
         for i in waiting:
@@ -92,16 +97,16 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Round the last undecided chances so that the words taken stay closest to
     what was expected; of equal choices, the one with fewer documents."""
     open_ = np.flatnonzero((chance > 0) & (chance < 1))
-    want = float((chance[open_] * size[open_]).sum())
-    choices = [[(k >> j) & 1 for j in range(len(open_))] for k in range(1 << len(open_))]
-    best = min(choices, key=lambda x: (abs(float((x * size[open_]).sum()) - want), sum(x), x))
+    want = (chance[open_] * size[open_]).sum()
+    choices = np.arange(1 << len(open_))[:, None] >> np.arange(len(open_)) & 1
+    off = np.abs(choices @ size[open_] - want).round(6)
     chance = chance.copy()
-    chance[open_] = best
+    chance[open_] = choices[np.lexsort((choices.sum(axis=1), off))[0]]
     return chance
 
 
 def _balanced(pdf: pd.DataFrame, last: bool) -> pd.DataFrame:
-    # Long documents first: those that stay undecided to the end are then short.
+    # Long documents first, so that those left for the landing step are short.
     pdf = pdf.sort_values(["size", "turn", "doc_id"], ascending=[False, True, True])
     pdf = pdf.reset_index(drop=True)
     size = pdf["size"].to_numpy(float)
