@@ -26,7 +26,7 @@ MOST_COPIES = 2
 #: Documents of a source that one task balances together.
 CELL_ROWS = 20_000
 
-#: The shortest documents, which a flight leaves for the landing step to choose from.
+#: Documents of all sizes that a flight leaves for the landing step to choose from.
 SPARE = 10
 
 NEARLY = 1e-9
@@ -62,13 +62,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def fly(chance: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
     """Move chances to 0 or 1 while their sum and the sum of chance times size stay
-    the same. The last ``SPARE`` are left as they are; of the others, at most two
-    remain between."""
+    the same. ``SPARE`` evenly spaced ones are left as they are; of the others, at
+    most two remain between."""
     chance = chance.copy()
     draw = random.Random(seed).random
     active: list[int] = []
     open_ = np.flatnonzero((chance > NEARLY) & (chance < 1 - NEARLY)).tolist()
-    waiting = iter(open_[: max(0, len(open_) - SPARE)])
+    spare = {len(open_) * k // SPARE for k in range(SPARE)}
+    waiting = iter([i for k, i in enumerate(open_) if k not in spare])
     p, s = chance.tolist(), size.tolist()
     while True:
         for i in waiting:
@@ -106,7 +107,7 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _balanced(pdf: pd.DataFrame, last: bool) -> pd.DataFrame:
-    # Long documents first, so that those left for the landing step are short.
+    # By size, so that the evenly spaced documents left for landing are of all sizes.
     pdf = pdf.sort_values(["size", "turn", "doc_id"], ascending=[False, True, True])
     pdf = pdf.reset_index(drop=True)
     size = pdf["size"].to_numpy(float)
