@@ -120,17 +120,17 @@ class ToxicityModel:
         return most
 
     def calibrate(self, strongest: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression on held-back documents, both classes weighing the same."""
+        """Logistic regression on held-back documents."""
         if not self.fitted or toxic.all() or not toxic.any():
             self.fitted = False
             return
         x = np.stack([strongest, np.ones(len(strongest))], axis=1)
-        share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
+        share = np.full(len(strongest), 1 / len(strongest))
         w = np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-(x @ w)))
-            slope = x.T @ (share * (p - toxic)) + 1e-3 * w * [1, 0]
-            curve = (x * (share * p * (1 - p))[:, None]).T @ x + np.diag([1e-3, 1e-9])
+            slope = x.T @ (share * (p - toxic)) + 1e-4 * w * [1, 0]
+            curve = (x * (share * p * (1 - p))[:, None]).T @ x + np.diag([1e-4, 1e-9])
             w -= np.linalg.solve(curve, slope)
         self.weight, self.bias = float(w[0]), float(w[1])
 
