@@ -38,6 +38,7 @@ VOCABULARY = 2048
 #: One training document in so many takes part in the gradient steps.
 TRAIN_EVERY = 8
 ROUNDS = 2
+LESSON_TOKENS = 2048
 #: Tokens that are scored side by side in a task.
 SCORE_TOKENS = 2_000_000
 #: Added to every count by the unigram baseline.
@@ -235,7 +236,12 @@ def _practice(shared: Broadcast, start: int) -> Callable[[pa.Table], pa.Table]:
     def practise(table: pa.Table) -> pa.Table:
         own = shared.value.copy()
         table = table.sort_by("doc_id")
-        texts = [x.astype(np.int32) for x in unpack(table.column("lesson"), "<u2")]
+        # Parts of long texts are learned side by side; only scoring needs them whole.
+        texts = [
+            x[k : k + LESSON_TOKENS].astype(np.int32)
+            for x in unpack(table.column("lesson"), "<u2")
+            for k in range(0, len(x), LESSON_TOKENS)
+        ]
         own.train(texts, start)
         return pa.table(
             [

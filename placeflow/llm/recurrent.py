@@ -30,6 +30,12 @@ class Lanes:
     text: np.ndarray
     first: np.ndarray
 
+    def window(self, at: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens, texts and beginnings of some steps, without lanes that have ended."""
+        running = int((self.text[at] != NONE).sum())
+        part = slice(at, at + size), slice(0, running)
+        return self.tokens[part], self.text[part], self.first[part]
+
 
 def lay_out(texts: list[np.ndarray], lanes: int) -> Lanes:
     """Deal texts to lanes, the longest first, each to the shortest lane."""
@@ -41,7 +47,10 @@ def lay_out(texts: list[np.ndarray], lanes: int) -> Lanes:
         heapq.heappush(heap, (used + len(texts[i]), lane))
     shape = max(used for used, _ in heap), len(heap)
     laid = Lanes(np.zeros(shape, np.int32), np.full(shape, NONE, np.int32), np.zeros(shape, bool))
+    # The longest lanes come first, so that those still running are a prefix.
+    rank = {lane: k for k, (_, lane) in enumerate(sorted(heap, reverse=True))}
     for i, lane, at in places:
+        lane = rank[lane]
         laid.tokens[at : at + len(texts[i]), lane] = texts[i]
         laid.text[at : at + len(texts[i]), lane] = i
         laid.first[at, lane] = True
@@ -129,14 +138,15 @@ class RecurrentModel:
         state = np.zeros((laid.tokens.shape[1], self.hidden), np.float32)
         before = np.full(laid.tokens.shape[1], start)
         for at in range(0, len(laid.tokens), window):
-            tokens, first = laid.tokens[at : at + window], laid.first[at : at + window]
+            tokens, places, first = laid.window(at, window)
+            state, before = state[: tokens.shape[1]], before[: tokens.shape[1]]
             states = np.empty((*tokens.shape, self.hidden), np.float32)
             for t in range(len(tokens)):
                 state = np.where(first[t][:, None], np.float32(0), state)
                 state = self._step(np.where(first[t], start, before), state)[0]
                 states[t], before = state, tokens[t]
-            used = laid.text[at : at + window] != NONE
-            text, target, h = laid.text[at : at + window][used], tokens[used], states[used]
+            used = places != NONE
+            text, target, h = places[used], tokens[used], states[used]
             classes = _log_softmax(h @ self.p["class"] + self.p["class_bias"])
             found = classes[np.arange(len(target)), self.class_of[target]]
             for words, k in self._by_class(target):
@@ -162,9 +172,10 @@ class RecurrentModel:
         state = np.zeros((laid.tokens.shape[1], self.hidden), np.float32)
         before = np.full(laid.tokens.shape[1], start)
         for at in range(0, len(laid.tokens), window):
-            part = slice(at, at + window)
+            tokens, places, first = laid.window(at, window)
+            state, before = state[: tokens.shape[1]], before[: tokens.shape[1]]
             state, before, slopes = self._gradients(
-                laid.tokens[part], laid.text[part] != NONE, laid.first[part], state, before, start
+                tokens, places != NONE, first, state, before, start
             )
             for name, slope in slopes.items():
                 np.clip(slope, -1, 1, out=slope)
