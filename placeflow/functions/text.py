@@ -6,6 +6,9 @@ generated code; nothing here runs Python per row.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,18 +20,12 @@ UNICODE_SPACE = (
     "\\u2028\\u2029\\u202f\\u205f\\u3000"
 )
 
-# The named character references decoded in page text: the five XML ones and the
-# no-break space. Numeric references (&#39;, &#x27;) are decoded for every code point.
-NAMED_ENTITIES = {
-    "&amp;": "&",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&nbsp;": "\u00a0",
-}
+#: The rest of a tag after its name, up to its end; a quoted value may hold ">".
+ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+COMMENT = r"(?s)<!--.*?-->"
+_TAG = r"</?[A-Za-z!]" + ATTRIBUTES + r">|</?[A-Za-z!][^>]*>"
 
-_ENTITY_TOKEN = r"(&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+)"
+_ENTITY_TOKEN = r"(&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*;?|&|[^&]+)"
 
 
 def strip_text(c: Column) -> Column:
@@ -44,9 +41,11 @@ def _code_point_text(cp: Column) -> Column:
 
 
 def _decode_token(t: Column) -> Column:
-    named = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
-    dec = F.regexp_extract(t, r"^&#([0-9]+);?$", 1)
-    hexa = F.regexp_extract(t, r"^&#[xX]([0-9a-fA-F]+);?$", 1)
+    # All names that HTML defines; a constant, so it is read once per query.
+    names = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
+    named = F.try_element_at(names, F.substring(t, 2, 40))
+    dec = F.regexp_extract(t, r"^&#0*([0-9]+);?$", 1)
+    hexa = F.regexp_extract(t, r"^&#[xX]0*([0-9a-fA-F]+);?$", 1)
     dec_cp = F.when(F.length(dec) > 7, F.lit(0x110000)).otherwise(dec.try_cast("bigint"))
     hex_cp = F.when(F.length(hexa) > 6, F.lit(0x110000)).otherwise(
         F.conv(hexa, 16, 10).try_cast("bigint")
@@ -54,7 +53,8 @@ def _decode_token(t: Column) -> Column:
     return (
         F.when(F.length(dec) > 0, _code_point_text(dec_cp))
         .when(F.length(hexa) > 0, _code_point_text(hex_cp))
-        .otherwise(F.coalesce(F.try_element_at(named, t), t))
+        .when(t.startswith("&"), F.coalesce(named, t))
+        .otherwise(t)
     )
 
 
@@ -68,16 +68,15 @@ def decode_entities(c: Column) -> Column:
 def html_text(fragment: Column) -> Column:
     """All nested text of an HTML fragment: comments and tags dropped, entities
     decoded, Unicode whitespace stripped at both ends."""
-    no_comments = F.regexp_replace(fragment, r"(?s)<!--.*?-->", "")
-    no_tags = F.regexp_replace(no_comments, r"<[^>]*>", "")
+    no_tags = F.regexp_replace(F.regexp_replace(fragment, COMMENT, ""), _TAG, "")
     return strip_text(decode_entities(no_tags))
 
 
 def first_link_title(fragment: Column) -> Column:
     """The decoded title attribute of the fragment's first <a> tag, or null when
     there is no <a> or it has no title."""
-    attrs = F.regexp_extract(fragment, r"(?is)<a\b([^>]*)>", 1)
-    has_a = fragment.rlike(r"(?is)<a\b[^>]*>")
+    attrs = F.regexp_extract(fragment, r"(?is)<a\b(" + ATTRIBUTES + ")>", 1)
+    has_a = fragment.rlike(r"(?is)<a\b" + ATTRIBUTES + ">")
     dq = r"""(?is)(?:^|\s)title\s*=\s*"([^"]*)\""""
     sq = r"""(?is)(?:^|\s)title\s*=\s*'([^']*)'"""
     raw = (

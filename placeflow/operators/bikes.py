@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.functions.payload import whole_json
 from placeflow.functions.text import label_name
 from placeflow.operators.ordering import first_of, last_of
 
@@ -31,7 +32,7 @@ def _networks(v: Column) -> Column:
 def parsed_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog rows with their networks array and a status: 'unparsed',
     'no_networks' or null when usable."""
-    v = F.try_parse_json(F.col("body"))
+    v = whole_json(F.col("body"))
     status = F.when(v.isNull(), F.lit("unparsed")).when(
         _networks(v).isNull(), F.lit("no_networks")
     )
@@ -79,7 +80,7 @@ def latest_details(details: DataFrame) -> DataFrame:
 
 
 def _stations(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$.network.stations", "array<variant>")
+    return F.try_variant_get(whole_json(body), "$.network.stations", "array<variant>")
 
 
 def _count(e: Column, field: str) -> Column:
@@ -215,8 +216,11 @@ def read_bike_snapshot(snapshots: DataFrame) -> DataFrame:
 
     The object is read as map<string, variant>, which keeps key order and keys
     written twice; the value is a bigint only when the JSON value is an integer.
+    A body that is not one whole JSON object, such as one with text after it, gives
+    no rows.
     """
-    entries = snapshots.select(
+    whole = F.schema_of_variant(whole_json(F.col("body"))).startswith("OBJECT")
+    entries = snapshots.where(whole).select(
         "snapshot_id",
         "written_at",
         F.posexplode(F.from_json("body", "map<string,variant>")).alias("pos", "label", "_v"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.functions.payload import whole_json
 from placeflow.functions.text import city_label
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -19,7 +20,7 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 def parse_weather_rows(payloads: DataFrame) -> DataFrame:
     """Every landed row as (lat, lon, fetched_at, _digest, reason, temp_f); reason
     is null for a usable reading. Works on batch and streaming inputs."""
-    v = F.try_parse_json(F.col("body"))
+    v = whole_json(F.col("body"))
     main = F.try_variant_get(v, "$.main", "variant")
     temp = F.try_variant_get(v, "$.main.temp", "variant")
     main_is_object = F.schema_of_variant(main).startswith("OBJECT")

@@ -45,13 +45,7 @@ class CityInputs:
 
     @classmethod
     def from_landed(cls, landed: Landed) -> "CityInputs":
-        return cls(
-            landed.city_pages(),
-            landed.weather_payloads(),
-            landed.catalog_payloads(),
-            landed.detail_payloads(),
-            landed.bike_snapshot(),
-        )
+        return LandedInputs(landed)
 
     # -- list pages ------------------------------------------------------------
     @cached_property
@@ -147,3 +141,33 @@ class CityInputs:
 
     def bike_measures(self) -> DataFrame | None:
         return bikes.bike_measures(self.bike_source, self.label_capacity, self.snapshot_capacity)
+
+
+class LandedInputs(CityInputs):
+    """Inputs of one data folder; each table is opened when it is first needed."""
+
+    def __init__(self, landed: Landed):
+        self.landed = landed
+        self.css_class = CITY_TABLE_CLASS
+        self._latest_readings = None
+        self._detail_capacity = None
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        return self.landed.city_pages()
+
+    @cached_property
+    def weather_payloads(self) -> DataFrame:
+        return self.landed.weather_payloads()
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return self.landed.catalog_payloads()
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return self.landed.detail_payloads()
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return self.landed.bike_snapshot()

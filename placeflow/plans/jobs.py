@@ -116,12 +116,15 @@ def run_weather_enrichment(inputs: CityInputs, store: TableStore) -> DataFrame:
     return store.spark.read.schema(schemas.CITIES).parquet(path)
 
 
-def run_bike_enrichment(inputs: CityInputs, store: TableStore) -> DataFrame:
+def run_bike_enrichment(
+    inputs: CityInputs, store: TableStore, run_dir: str | None = None
+) -> DataFrame:
     """Choose the source, save a new snapshot when live, and write the updated
-    city table as a new version."""
-    if inputs.bike_source == "live":
-        previous = store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT)
-        next_id = previous.agg(F.coalesce(F.max("snapshot_id"), F.lit(0)) + 1).first()[0]
+    city table as a new version. A run that is resumed saves no second snapshot."""
+    previous = store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT)
+    next_id = previous.agg(F.coalesce(F.max("snapshot_id"), F.lit(0)) + 1).first()[0]
+    due = run_dir is None or store.noted(run_dir, "snapshot", next_id) == next_id
+    if inputs.bike_source == "live" and due:
         row = json_object_body(bike_snapshot_entries(inputs), "label", "capacity", "pos").select(
             F.lit(next_id).cast("bigint").alias("snapshot_id"),
             F.current_timestamp().alias("written_at"),
@@ -176,11 +179,19 @@ def incremental_run(
         store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT),
         landed_inputs.css_class,
     )
+
+    def batch() -> None:
+        # The cursor is noted before rows are appended: if it has moved when a stopped
+        # run is resumed, the batch is already stored.
+        loaded = store.read(CITIES, schemas.CITIES).count()
+        if store.noted(run_dir, "cursor", loaded) == loaded:
+            run_batch_load(inputs, store, size)
+
     steps = {
         "states": lambda: run_states_extend(inputs, store),
-        "batch": lambda: run_batch_load(inputs, store, size),
+        "batch": batch,
         "weather": lambda: run_weather_enrichment(inputs, store),
-        "bikes": lambda: run_bike_enrichment(inputs, store),
+        "bikes": lambda: run_bike_enrichment(inputs, store, run_dir),
         "report": lambda: run_state_report(store, f"reports/{run_dir.rsplit('/', 1)[-1]}"),
     }
     for stage in RUN_STAGES:

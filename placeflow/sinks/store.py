@@ -32,6 +32,15 @@ class TableStore:
         """Create an empty marker file."""
         self._fs.create(self._Path(path), True).close()
 
+    def noted(self, folder: str, name: str, value: int) -> int:
+        """The value noted under a name in a folder; ``value`` is noted if none is."""
+        prefix = f"_{name}_"
+        for entry in self.list_names(folder):
+            if entry.startswith(prefix):
+                return int(entry[len(prefix) :])
+        self.touch(f"{folder}/{prefix}{value}")
+        return value
+
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
@@ -54,7 +63,14 @@ class TableStore:
         versions = self.versions(name)
         if versions:
             return self.version_path(name, versions[-1])
-        return self.seeds.get(name)
+        seed = self.seeds.get(name)
+        return seed if seed and self._seed_exists(seed) else None
+
+    def _seed_exists(self, path: str) -> bool:
+        """Whether an earlier loader left this table; it may be on another file system."""
+        there = self._Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return bool(there.getFileSystem(conf).exists(there))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The current version with a fixed schema; an empty table on a first run."""

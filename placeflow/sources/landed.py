@@ -23,6 +23,8 @@ class Landed:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        # An object that repeats a key is valid JSON; without this, it would not parse.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)

@@ -24,8 +24,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    return data_dir("")
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """A test-data folder; tests that need one are skipped if none is named."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if root is None:
+        pytest.skip("TEST_DATA_DIR is not set", allow_module_level=True)
+    return os.path.join(root, name)
