@@ -119,7 +119,8 @@ class Vocabulary:
         that fall in it if each word is judged by its other occurrences."""
         self.distinct, self.tokens = int(bands[:, 0].sum()), int(bands[:, 1].sum())
         below = np.cumsum(bands[::-1, 0])[::-1]  # words in this band or a higher one
-        self.first_band = int(np.argmax(np.append(below, 0) <= VOCABULARY))
+        # Band 0, that of unseen words, always stays a token.
+        self.first_band = max(1, int(np.argmax(np.append(below, 0) <= VOCABULARY)))
         own = band(counts) >= self.first_band
         words, counts = words[own], counts[own]
         self.size = len(words)
