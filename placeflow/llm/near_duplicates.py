@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.llm.common import mix64, raw_texts, read, saved, slices
@@ -30,6 +30,8 @@ BANDS, BAND_ROWS = 25, 5
 MEETING_SHARE = 0.4
 #: Documents of a family that are compared in one task.
 BLOCK = 2048
+#: Bits that tell most documents outside all families from their members.
+FILTER_BITS = 2**24
 
 _draw = np.random.default_rng(20240229)
 FACTORS = _draw.integers(0, 2**63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -190,6 +192,31 @@ def exact_links(sets: list[np.ndarray], side: np.ndarray | None, percent: int) -
     return found
 
 
+def likely_members(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all members of a family, and of some other documents.
+
+    Most documents belong to no family, and this spares their texts the shuffle of the
+    join that follows. Each member sets one bit of FILTER_BITS; that bounds what is
+    broadcast, whatever the number of documents. The fuller the bits, the more others pass.
+    """
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("place") % 64).cast("int"))
+    marks = (
+        families.select(place("node").alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("word"))
+        .agg(F.bit_or(bit).alias("marks"))
+    )
+    return (
+        docs.select("doc_id", "text", place("doc_id").alias("place"))
+        .join(F.broadcast(marks), F.shiftright("place", 6) == F.col("word"))
+        .where(F.getbit("marks", (F.col("place") % 64).cast("int")) == 1)
+        .select("doc_id", "text")
+    )
+
+
 def family_links(docs: DataFrame, families: DataFrame, percent: int, block: int) -> DataFrame:
     """Exact links between the members (node, component) of each family."""
     sizes = families.groupBy(F.col("component").alias("family")).agg(F.count("*").alias("n"))
@@ -216,7 +243,7 @@ def family_links(docs: DataFrame, families: DataFrame, percent: int, block: int)
             )
 
     rows = (
-        docs.select("doc_id", "text")
+        likely_members(docs, families)
         .join(members, F.col("doc_id") == F.col("member"))
         .select("doc_id", "family", "blocks", "block", "text")
         .mapInArrow(
