@@ -178,9 +178,11 @@ class RecurrentModel:
                 tokens, places != NONE, first, state, before, start
             )
             for name, slope in slopes.items():
-                np.clip(slope, -1, 1, out=slope)
-                past[name] += slope * slope
-                self.p[name] -= rate * slope / np.sqrt(past[name])
+                # Rows without a slope stay as they are.
+                rows = np.flatnonzero(slope.any(axis=1)) if slope.ndim == 2 else slice(None)
+                slope = np.clip(slope[rows], -1, 1)
+                past[name][rows] += slope * slope
+                self.p[name][rows] -= rate * slope / np.sqrt(past[name][rows])
 
     def _gradients(self, tokens, used, first, state, before, start):
         n, p = self.hidden, self.p
@@ -210,16 +212,22 @@ class RecurrentModel:
         outer = np.zeros_like(states)
         outer[used] = back
         carried = np.zeros_like(state)
+        d_input, d_state = np.empty((2, *tokens.shape, 3 * n), np.float32)
         for t in range(len(tokens) - 1, -1, -1):
-            token, old, keep, reset, new, candidate = kept[t]
+            _, old, keep, reset, new, candidate = kept[t]
             d = outer[t] + carried
             d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (old - new) * keep * (1 - keep)
-            d_reset = d_new * candidate * reset * (1 - reset)
-            d_input = np.concatenate([d_keep, d_reset, d_new], axis=1)
-            d_state = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            np.add.at(slopes["input"], token, d_input)
-            slopes["state"] += old.T @ d_state
-            carried = d * keep + d_state @ p["state"].T
+            d_input[t, :, :n] = d * (old - new) * keep * (1 - keep)
+            d_input[t, :, n : 2 * n] = d_new * candidate * reset * (1 - reset)
+            d_input[t, :, 2 * n :] = d_new
+            d_state[t, :, : 2 * n] = d_input[t, :, : 2 * n]
+            d_state[t, :, 2 * n :] = d_new * reset
+            carried = d * keep + d_state[t] @ p["state"].T
             carried[first[t]] = 0
+        old = np.concatenate([step[1] for step in kept])
+        slopes["state"] = old.T @ d_state.reshape(-1, 3 * n)
+        token = np.concatenate([step[0] for step in kept])
+        order = np.argsort(token, kind="stable")
+        kinds, starts = np.unique(token[order], return_index=True)
+        slopes["input"][kinds] = np.add.reduceat(d_input.reshape(-1, 3 * n)[order], starts)
         return state, before, slopes
