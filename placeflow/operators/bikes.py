@@ -211,6 +211,11 @@ def network_label_collisions(net_capacity: DataFrame) -> DataFrame:
     )
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether a body is one whole JSON object, with nothing after it."""
+    return F.coalesce(F.schema_of_variant(whole_json(body)).startswith("OBJECT"), F.lit(False))
+
+
 def read_bike_snapshot(snapshots: DataFrame) -> DataFrame:
     """One row per key occurrence of each saved JSON object, in written order.
 
@@ -219,8 +224,7 @@ def read_bike_snapshot(snapshots: DataFrame) -> DataFrame:
     A body that is not one whole JSON object, such as one with text after it, gives
     no rows.
     """
-    whole = F.schema_of_variant(whole_json(F.col("body"))).startswith("OBJECT")
-    entries = snapshots.where(whole).select(
+    entries = snapshots.where(is_json_object(F.col("body"))).select(
         "snapshot_id",
         "written_at",
         F.posexplode(F.from_json("body", "map<string,variant>")).alias("pos", "label", "_v"),
@@ -273,9 +277,7 @@ def bike_source_choice(
         F.coalesce(F.sum(F.when(~F.col("valid"), 1).otherwise(0)), F.lit(0)).alias("n_invalid"),
     )
     snap = snapshots.agg(
-        F.coalesce(F.max(F.from_json("body", "map<string,variant>").isNotNull()), F.lit(False)).alias(
-            "_has_snapshot"
-        )
+        F.coalesce(F.max(is_json_object(F.col("body"))), F.lit(False)).alias("_has_snapshot")
     )
     fallback = F.when(F.col("_has_snapshot"), F.lit("snapshot")).otherwise(F.lit("none"))
     source = (

@@ -11,6 +11,7 @@ parsed once per job however many steps use it.
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -47,6 +48,17 @@ class CityInputs:
     def from_landed(cls, landed: Landed) -> "CityInputs":
         return LandedInputs(landed)
 
+    def with_snapshots(self, snapshots: DataFrame) -> "CityInputs":
+        """The same inputs beside other saved capacities. What comes from pages and
+        payloads is computed once and shared."""
+        for name in ("ranked", "latest_readings", "network_capacity"):
+            getattr(self, name)
+        other = copy.copy(self)
+        for name in ("snapshot_rows", "snapshot_capacity", "source_choice", "bike_source"):
+            other.__dict__.pop(name, None)
+        other.snapshots = snapshots
+        return other
+
     # -- list pages ------------------------------------------------------------
     @cached_property
     def rows(self) -> DataFrame:

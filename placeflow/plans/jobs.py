@@ -171,14 +171,7 @@ def incremental_run(
     Returns the city table after the run.
     """
     run_dir, done = _open_run(store)
-    inputs = CityInputs(
-        landed_inputs.pages,
-        landed_inputs.weather_payloads,
-        landed_inputs.catalog,
-        landed_inputs.details,
-        store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT),
-        landed_inputs.css_class,
-    )
+    inputs = landed_inputs.with_snapshots(store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT))
 
     def batch() -> None:
         # The cursor is noted before rows are appended: if it has moved when a stopped
@@ -202,6 +195,15 @@ def incremental_run(
     return store.read(CITIES, schemas.CITIES)
 
 
+def scheduled_runs(
+    inputs: CityInputs, store: TableStore, runs: int, size: int = loading.BATCH_SIZE
+) -> DataFrame:
+    """Several scheduled runs, each on the tables that the run before it left."""
+    for _ in range(runs):
+        incremental_run(inputs, store, size)
+    return store.read(CITIES, schemas.CITIES)
+
+
 def load_until_complete(
     landed_inputs: CityInputs, store: TableStore, size: int = loading.BATCH_SIZE, max_runs: int | None = None
 ) -> DataFrame:
@@ -215,14 +217,7 @@ def load_until_complete(
     size of its batch, not of the table, and every committed version equals
     the table that re-applying both updates to all rows would give.
     """
-    inputs = CityInputs(
-        landed_inputs.pages,
-        landed_inputs.weather_payloads,
-        landed_inputs.catalog,
-        landed_inputs.details,
-        store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT),
-        landed_inputs.css_class,
-    )
+    inputs = landed_inputs.with_snapshots(store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT))
     weather_m = inputs.weather_measures().checkpoint(eager=True)
     bike_m = inputs.bike_measures()
     bike_m = bike_m.checkpoint(eager=True) if bike_m is not None else None
@@ -259,6 +254,8 @@ def city_scrape(inputs: CityInputs, out_dir: str) -> DataFrame:
     """Write the deduplicated, ranked record table and the quarantine of rows
     that do not parse; returns the record table as written."""
     spark = inputs.pages.sparkSession
+    # Records and quarantine are two parts of the same rows: parse the pages once.
+    inputs.classified = inputs.classified.checkpoint(eager=True)
     inputs.ranked.write.mode("overwrite").parquet(f"{out_dir}/records")
     rejects_from(inputs.classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/records")

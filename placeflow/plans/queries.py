@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow import schemas
-from placeflow.operators import bikes, records, rollups, weather
+from placeflow.operators import bikes, drift, records, rollups, weather
 from placeflow.operators import loading as load_ops
 from placeflow.plans import jobs
 from placeflow.plans.inputs import CityInputs
@@ -29,10 +29,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> CityInputs:
     return CityInputs.from_landed(Landed(spark, data_dir))
 
 
-def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+def _store(
+    spark: SparkSession, data_dir: str, job: str, store_dir: str | None = None
+) -> TableStore:
+    """The store of a job: a lasting one at ``store_dir``, else a new one."""
     landed = Landed(spark, data_dir)
     seeds = {name: landed.path(name) for name in (jobs.STATES, jobs.CITIES, jobs.BIKE_SNAPSHOT)}
-    return TableStore(spark, new_work_dir(spark, job), seeds)
+    return TableStore(spark, store_dir or new_work_dir(spark, job), seeds)
 
 
 def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +106,10 @@ def state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.report_changes(state_summary(spark, data_dir), Landed(spark, data_dir).saved_reports())
+
+
 # -- list pages -----------------------------------------------------------------
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs(spark, data_dir).rows
@@ -165,12 +172,36 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.full_refresh(_inputs(spark, data_dir), _store(spark, data_dir, "full_refresh"))
 
 
-def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.incremental_run(_inputs(spark, data_dir), _store(spark, data_dir, "incremental_run"))
+def incremental_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """One scheduled run. With ``store_dir``, it continues where the last one there ended."""
+    store = _store(spark, data_dir, "incremental_run", store_dir)
+    return jobs.incremental_run(_inputs(spark, data_dir), store)
+
+
+def scheduled_runs(
+    spark: SparkSession, data_dir: str, runs: int = 3, size: int = 25, store_dir: str | None = None
+) -> DataFrame:
+    """The first runs of a new installation, which has no stored cities or states.
+    Calling again with the same ``store_dir`` loads the cities that follow."""
+    root = store_dir or new_work_dir(spark, "scheduled_runs")
+    saved = {jobs.BIKE_SNAPSHOT: Landed(spark, data_dir).path(jobs.BIKE_SNAPSHOT)}
+    return jobs.scheduled_runs(_inputs(spark, data_dir), TableStore(spark, root, saved), runs, size)
+
 
+def load_until_complete(
+    spark: SparkSession, data_dir: str, size: int = 25, store_dir: str | None = None
+) -> DataFrame:
+    """Scheduled runs of ``size`` cities until none is left; the size changes no result."""
+    store = _store(spark, data_dir, "load_until_complete", store_dir)
+    return jobs.load_until_complete(_inputs(spark, data_dir), store, size)
 
-def load_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.load_until_complete(_inputs(spark, data_dir), _store(spark, data_dir, "load_until_complete"))
+
+def cursor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = Landed(spark, data_dir)
+    ranked = CityInputs(landed.relisted_pages()).ranked
+    return drift.cursor_drift(ranked, landed.city_bike(), landed.states())
 
 
 # -- weather --------------------------------------------------------------------
@@ -267,6 +298,11 @@ def invalid_bike_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return bikes.invalid_bike_payloads(landed.catalog_payloads(), landed.detail_payloads())
 
 
+def bike_capacity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return drift.bike_capacity_drift(inputs.label_capacity, inputs.snapshots)
+
+
 def bike_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the live capacities as a new saved object; returns its entries."""
     inputs = _inputs(spark, data_dir)

@@ -50,6 +50,14 @@ BIKE_SNAPSHOT = T.StructType(
     ]
 )
 
+SAVED_REPORTS = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 STATES = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -75,6 +83,8 @@ CITY_COLUMNS = [f.name for f in CITIES.fields]
 # Landed and stored tables by the file name they are kept under.
 TABLES = {
     "city_pages": CITY_PAGES,
+    "relisted_pages": CITY_PAGES,
+    "saved_reports": SAVED_REPORTS,
     "weather_payloads": WEATHER_PAYLOADS,
     "catalog_payloads": CATALOG_PAYLOADS,
     "detail_payloads": DETAIL_PAYLOADS,

@@ -51,6 +51,12 @@ class Landed:
     def city_pages(self) -> DataFrame:
         return self.read_spread("city_pages")
 
+    def relisted_pages(self) -> DataFrame:
+        return self.read_spread("relisted_pages")
+
+    def saved_reports(self) -> DataFrame:
+        return self.read("saved_reports")
+
     def weather_payloads(self) -> DataFrame:
         return self.read_spread("weather_payloads")
 

@@ -35,6 +35,7 @@ class _TableParser(HTMLParser):
     def __init__(self, css):
         super().__init__(convert_charrefs=True)
         self.css, self.state, self.rows, self.row, self.cell = css, 0, [], None, None
+        self.inner = 0  # open tables inside a cell; their tags are ignored
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
@@ -43,6 +44,9 @@ class _TableParser(HTMLParser):
             return
         if self.state != 1:
             return
+        self.inner += tag == "table"
+        if self.inner and tag != "a":
+            return
         if tag == "tr":
             self.row = []
             self.rows.append(self.row)
@@ -54,6 +58,9 @@ class _TableParser(HTMLParser):
             self.cell["title"] = a.get("title")
 
     def handle_endtag(self, tag):
+        if self.inner:
+            self.inner -= tag == "table"
+            return
         if self.state == 1 and tag == "table":
             self.state = 2
         if self.state == 1 and tag == "td":
