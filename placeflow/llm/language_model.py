@@ -40,7 +40,7 @@ TRAIN_EVERY = 8
 ROUNDS = 2
 LESSON_TOKENS = 2048
 #: Tokens that are scored side by side in a task.
-SCORE_TOKENS = 2_000_000
+SCORE_TOKENS = 8_000_000
 #: Added to every count by the unigram baseline.
 ADDED = 0.1
 

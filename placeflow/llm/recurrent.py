@@ -57,13 +57,26 @@ def lay_out(texts: list[np.ndarray], lanes: int) -> Lanes:
     return laid
 
 
+# These three work in place: most of the time goes into small arrays, where a new
+# array costs as much as the arithmetic.
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _log_chance(x: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-probability of one target in each row under a softmax."""
+    x -= x.max(axis=1, keepdims=True)
+    own = x[np.arange(len(x)), target]
+    return own - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 class RecurrentModel:
@@ -130,10 +143,16 @@ class RecurrentModel:
     def log_likelihoods(
         self, texts: list[np.ndarray], start: int, lanes: int = 512, window: int = 32
     ) -> np.ndarray:
-        """Natural log-probability of each whole text; ``start`` precedes its first token."""
+        """Natural log-probability of each whole text; ``start`` precedes its first token.
+
+        More lanes than the longest text can fill would not end sooner, and would need
+        room for its length in each of them.
+        """
         total = np.zeros(len(texts))
         if not texts:
             return total
+        sizes = [len(x) for x in texts]
+        lanes = min(lanes, -(-sum(sizes) // max(sizes)))
         laid = lay_out(texts, lanes)
         state = np.zeros((laid.tokens.shape[1], self.hidden), np.float32)
         before = np.full(laid.tokens.shape[1], start)
@@ -142,16 +161,18 @@ class RecurrentModel:
             state, before = state[: tokens.shape[1]], before[: tokens.shape[1]]
             states = np.empty((*tokens.shape, self.hidden), np.float32)
             for t in range(len(tokens)):
-                state = np.where(first[t][:, None], np.float32(0), state)
-                state = self._step(np.where(first[t], start, before), state)[0]
+                if first[t].any():
+                    state[first[t]] = 0
+                    before = np.where(first[t], start, before)
+                state = self._step(before, state)[0]
                 states[t], before = state, tokens[t]
             used = places != NONE
             text, target, h = places[used], tokens[used], states[used]
-            classes = _log_softmax(h @ self.p["class"] + self.p["class_bias"])
-            found = classes[np.arange(len(target)), self.class_of[target]]
+            classes = h @ self.p["class"] + self.p["class_bias"]
+            found = _log_chance(classes, self.class_of[target])
             for words, k in self._by_class(target):
-                inside = _log_softmax(h[k] @ self.p["word"][words].T + self.p["word_bias"][words])
-                found[k] += inside[np.arange(len(k)), target[k] - words.start]
+                inside = h[k] @ self.p["word"][words].T + self.p["word_bias"][words]
+                found[k] += _log_chance(inside, target[k] - words.start)
             total += np.bincount(text, found, minlength=len(texts))
         return total
 
@@ -197,13 +218,13 @@ class RecurrentModel:
             states[t] = state
         target, h = tokens[used], states[used]
         count = np.float32(max(1, len(target)))
-        wrong = np.exp(_log_softmax(h @ p["class"] + p["class_bias"]))
+        wrong = _softmax(h @ p["class"] + p["class_bias"])
         wrong[np.arange(len(target)), self.class_of[target]] -= 1
         wrong /= count
         slopes["class"], slopes["class_bias"] = h.T @ wrong, wrong.sum(axis=0)
         back = wrong @ p["class"].T
         for words, k in self._by_class(target):
-            wrong = np.exp(_log_softmax(h[k] @ p["word"][words].T + p["word_bias"][words]))
+            wrong = _softmax(h[k] @ p["word"][words].T + p["word_bias"][words])
             wrong[np.arange(len(k)), target[k] - words.start] -= 1
             wrong /= count
             slopes["word"][words] = wrong.T @ h[k]
@@ -211,21 +232,27 @@ class RecurrentModel:
             back[k] += wrong @ p["word"][words]
         outer = np.zeros_like(states)
         outer[used] = back
-        carried = np.zeros_like(state)
+        old, keep, reset, new, candidate = (
+            np.stack([step[k] for step in kept]) for k in range(1, 6)
+        )
+        # What does not depend on later steps is worked out for the whole window at once.
+        to_new = (1 - keep) * (1 - new * new)
+        to_keep = (old - new) * keep * (1 - keep)
+        to_reset = candidate * reset * (1 - reset)
+        carried, back_state = np.zeros_like(state), p["state"].T
         d_input, d_state = np.empty((2, *tokens.shape, 3 * n), np.float32)
         for t in range(len(tokens) - 1, -1, -1):
-            _, old, keep, reset, new, candidate = kept[t]
             d = outer[t] + carried
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_input[t, :, :n] = d * (old - new) * keep * (1 - keep)
-            d_input[t, :, n : 2 * n] = d_new * candidate * reset * (1 - reset)
-            d_input[t, :, 2 * n :] = d_new
-            d_state[t, :, : 2 * n] = d_input[t, :, : 2 * n]
-            d_state[t, :, 2 * n :] = d_new * reset
-            carried = d * keep + d_state[t] @ p["state"].T
-            carried[first[t]] = 0
-        old = np.concatenate([step[1] for step in kept])
-        slopes["state"] = old.T @ d_state.reshape(-1, 3 * n)
+            d_new = np.multiply(d, to_new[t], out=d_input[t, :, 2 * n :])
+            np.multiply(d, to_keep[t], out=d_state[t, :, :n])
+            np.multiply(d_new, to_reset[t], out=d_state[t, :, n : 2 * n])
+            np.multiply(d_new, reset[t], out=d_state[t, :, 2 * n :])
+            carried = d_state[t] @ back_state
+            carried += np.multiply(d, keep[t], out=d)
+            if first[t].any():
+                carried[first[t]] = 0
+        d_input[:, :, : 2 * n] = d_state[:, :, : 2 * n]
+        slopes["state"] = old.reshape(-1, n).T @ d_state.reshape(-1, 3 * n)
         token = np.concatenate([step[0] for step in kept])
         order = np.argsort(token, kind="stable")
         kinds, starts = np.unique(token[order], return_index=True)
