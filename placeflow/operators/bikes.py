@@ -74,9 +74,15 @@ def us_networks(
 
 def latest_details(details: DataFrame) -> DataFrame:
     """The latest detail of each network: greatest fetched_at, ties broken by the
-    greatest body. max over a struct combines map-side."""
-    agg = details.groupBy("network_id").agg(F.max(F.struct("fetched_at", "body")).alias("_l"))
-    return agg.select("network_id", F.col("_l.fetched_at").alias("fetched_at"), F.col("_l.body").alias("body"))
+    greatest body. The newest time is found without the bodies, so that only the
+    bodies fetched at that time are sorted."""
+    newest = details.groupBy(F.col("network_id").alias("_id")).agg(F.max("fetched_at").alias("_at"))
+    is_newest = F.col("network_id").eqNullSafe(F.col("_id")) & F.col("fetched_at").eqNullSafe(F.col("_at"))
+    return (
+        details.join(newest, is_newest, "left_semi")
+        .groupBy("network_id", "fetched_at")
+        .agg(F.max("body").alias("body"))
+    )
 
 
 def _stations(body: Column) -> Column:

@@ -49,6 +49,14 @@ def next_batch(ranked: DataFrame, cities: DataFrame, size: int = BATCH_SIZE) ->
     )
 
 
+def batch_after(ranked: DataFrame, n: int, max_id: int, size: int = BATCH_SIZE) -> DataFrame:
+    """As ``next_batch``, for a cursor that is known, without reading the stored table."""
+    return ranked.where((F.col("rank") > n) & (F.col("rank") <= n + size)).select(
+        "rank", "city", "state", "pop", "lat", "lon",
+        F.lit(n).cast("bigint").alias("_n"), F.lit(max_id).cast("bigint").alias("_max_id"),
+    )
+
+
 def resolve_state_ids(records: DataFrame, states: DataFrame) -> DataFrame:
     """Records whose code names a state exactly, with that state's id."""
     ids = states.select(F.col("id").alias("state_id"), "state")

@@ -86,23 +86,19 @@ def run_states_extend(inputs: CityInputs, store: TableStore) -> DataFrame:
 
 
 def run_batch_load(
-    inputs: CityInputs, store: TableStore, size: int | None = loading.BATCH_SIZE, prepare=None
+    inputs: CityInputs, store: TableStore, size: int | None = loading.BATCH_SIZE
 ) -> DataFrame:
     """Append the next ``size`` records (all remaining ones when size is None)
-    to the city table. ``prepare`` may transform the new rows before they are
-    appended. Returns the appended rows as written."""
+    to the city table. Returns the appended rows as written."""
     states = store.read(STATES, schemas.STATES)
     cities = store.read(CITIES, schemas.CITIES)
     if size is None:
         rows = loading.remaining_city_rows(inputs.ranked, cities, states)
     else:
         rows = loading.new_city_rows(loading.next_batch(inputs.ranked, cities, size), states)
-    rows = rows.select(*CITY_COLUMNS)
-    if prepare is not None:
-        rows = prepare(rows).select(*CITY_COLUMNS)
     # Materialise the new rows before appending: they are computed from the
     # table being appended to.
-    rows = rows.checkpoint(eager=True)
+    rows = rows.select(*CITY_COLUMNS).checkpoint(eager=True)
     if not rows.isEmpty():
         store.append(CITIES, rows, schemas.CITIES)
     return rows
@@ -213,9 +209,10 @@ def load_until_complete(
     An update by name sets each row from its own city name alone, so a row
     updated by one run keeps its values in every later run: the first run
     updates the whole table and commits it as a new version, and each later
-    run only updates its new batch before appending it. A run then costs the
-    size of its batch, not of the table, and every committed version equals
-    the table that re-applying both updates to all rows would give.
+    run only updates its new batch before appending it, and moves the load cursor
+    on by the rows it added. A run then costs the size of its batch, not of the
+    table, and every committed version equals the table that re-applying both
+    updates to all rows would give.
     """
     inputs = landed_inputs.with_snapshots(store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT))
     weather_m = inputs.weather_measures().checkpoint(eager=True)
@@ -225,19 +222,24 @@ def load_until_complete(
     def update(rows: DataFrame) -> DataFrame:
         return update_by_name(update_by_name(rows, weather_m, "temp_f"), bike_m, "bikes")
 
-    runs = 0
+    # The records do not change within one call, so the states written by the first
+    # run already hold every code.
+    states = run_states_extend(inputs, store)
+    run_batch_load(inputs, store, size)
+    store.write(CITIES, update(store.read(CITIES, schemas.CITIES)))
+    cursor = F.count(F.lit(1)), F.coalesce(F.max("id"), F.lit(0))
+    n, max_id = store.read(CITIES, schemas.CITIES).agg(*cursor).first()
+    runs = 1
     while max_runs is None or runs < max_runs:
         runs += 1
-        if runs == 1:
-            # The records do not change within one call, so the states written
-            # by the first run already hold every code.
-            run_states_extend(inputs, store)
-            appended = run_batch_load(inputs, store, size)
-            store.write(CITIES, update(store.read(CITIES, schemas.CITIES)))
-        else:
-            appended = run_batch_load(inputs, store, size, prepare=update)
-        if appended.isEmpty():
+        batch = loading.batch_after(inputs.ranked, n, max_id, size)
+        rows = update(loading.new_city_rows(batch, states)).select(*CITY_COLUMNS)
+        rows = rows.checkpoint(eager=True)
+        added, last_id = rows.agg(*cursor).first()
+        if not added:
             break
+        store.append(CITIES, rows, schemas.CITIES)
+        n, max_id = n + added, max(max_id, last_id)
     run_state_report(store, "report")
     return store.read(CITIES, schemas.CITIES)
 
