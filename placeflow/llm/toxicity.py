@@ -1,11 +1,15 @@
-"""Toxicity scores from two character models, one of toxic and one of other texts.
+"""Toxicity scores from two character models, one of toxic and one of other texts,
+and from the stems that toxic texts use far more often.
 
-Both are interpolated Kneser-Ney models of the characters of words. Their longer
+Both models are interpolated Kneser-Ney models of the characters of words. Their longer
 contexts are counted by class; the shortest are counted over both classes together,
 so that characters rarely seen in one of them do not decide. A word is as toxic as
 the difference of its two log-likelihoods, divided by its length, and a text as toxic
 as its most toxic word: one insult in a long page is enough, and inflected or newly
 composed forms are recognised by their stems.
+
+A stem made of common syllables looks ordinary to these models and also begins a few
+words of other texts, so what counts there is how often a text uses it for its length.
 """
 
 from __future__ import annotations
@@ -22,10 +26,16 @@ from pyspark.sql import types as T
 
 from placeflow.llm.common import raw_texts, read, slices, text_column
 
+#: Longer contexts find fewer toxic texts. Stems are grams, so it is at least 5.
 ORDER = 5
 #: Contexts of fewer characters than this are counted over both classes.
 SHARED_CONTEXT = 2
 DISCOUNT = 0.75
+#: Stems are the first characters of a word, so many of them.
+STEM_CHARS = (3, 4)
+#: A stem is typical if so many toxic texts have it, and if it is so many times as
+#: frequent in toxic texts as in others.
+STEM_TEXTS, STEM_RATIO = 3, 20
 #: The models are fitted on at most so many labelled documents of each class, those
 #: with the smallest hash of their id.
 FIT_DOCUMENTS = 5_000
@@ -41,6 +51,34 @@ def word_grams(word: str, order: int = ORDER) -> list[str]:
     return [padded[max(0, i - order + 1) : i + 1] for i in range(1, len(padded))]
 
 
+def word_stems(word: str) -> set[str]:
+    """The stems of a word, as ``word_grams`` writes them."""
+    padded = f"\n{word} "
+    return {padded[: n + 1] for n in STEM_CHARS if n < len(padded)}
+
+
+def typical_stems(
+    toxic: Mapping[str, int],
+    other: Mapping[str, int],
+    spread: Mapping[str, tuple[int, int]],
+    words: tuple[int, int],
+) -> dict[str, tuple[float, float]]:
+    """Stems typical of toxic texts, each with the logarithm of how much more frequent
+    it is in the toxic texts that have it than in other texts, and the difference.
+
+    ``spread``: how many toxic texts have a stem, and how many words these texts have;
+    ``words``: the words of all other and of all toxic texts.
+    """
+    found = {}
+    for stem, (texts, around) in spread.items():
+        often = toxic.get(stem, 0) + 0.5
+        usual = (other.get(stem, 0) + 0.5) / max(1, words[0])
+        if texts >= STEM_TEXTS and often / max(1, words[1]) > STEM_RATIO * usual:
+            rate = often / (around + 1)
+            found[stem] = math.log(rate / usual), rate - usual
+    return found
+
+
 class KneserNey:
     """Interpolated Kneser-Ney model of characters."""
 
@@ -77,11 +115,18 @@ class KneserNey:
 
 
 class ToxicityModel:
-    """Log-likelihood ratio of words, and its scale from 0 to 1."""
-
-    def __init__(self, toxic: Mapping[str, int], other: Mapping[str, int], order: int = ORDER):
+    """Log-likelihood ratios of words and of stems, and their scale from 0 to 1."""
+
+    def __init__(
+        self,
+        toxic: Mapping[str, int],
+        other: Mapping[str, int],
+        order: int = ORDER,
+        stems: Mapping[str, tuple[float, float]] | None = None,
+    ):
         self.order = order
-        self.weight, self.bias = 0.0, -10.0
+        self.stems = stems or {}
+        self.weights, self.bias = (0.0, 0.0), -10.0
         self.fitted = bool(toxic and other)
         shared = set(toxic) | set(other)
         models = [KneserNey(x, shared, order) for x in (toxic, other)] if self.fitted else []
@@ -90,7 +135,7 @@ class ToxicityModel:
             for g in (shared if self.fitted else ())
         }
         self._models = models
-        self._words: dict[bytes, float] = {}
+        self._words: dict[bytes, tuple[float, tuple[str, ...]]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_words": {}}
@@ -106,38 +151,52 @@ class ToxicityModel:
         grams = word_grams(word.decode().lower(), self.order)
         return sum(map(self._gram, grams)) / len(grams)
 
-    def strongest(self, text: bytes) -> float:
-        """The ratio of the most toxic word; 0 at least, also for a text without words."""
+    def strongest(self, text: bytes) -> tuple[float, float]:
+        """The ratio of the most toxic word, and the logarithm of that of the stem that is
+        used most beyond its usual rate; 0 at least, also for a text without words."""
+        if not self.fitted:
+            return 0.0, 0.0
         most, known = 0.0, self._words
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in set(text.split()) if self.fitted else ():
-            ratio = known.get(word)
-            if ratio is None:
-                ratio = known[word] = self.word(word)
-            if ratio > most:
-                most = ratio
-        return most
+        used: dict[str, int] = {}
+        words = text.split()
+        for word, n in Counter(words).items():
+            found = known.get(word)
+            if found is None:
+                stems = word_stems(word.decode().lower()) & self.stems.keys()
+                found = known[word] = self.word(word), tuple(stems)
+            if found[0] > most:
+                most = found[0]
+            for stem in found[1]:
+                used[stem] = used.get(stem, 0) + n
+        beyond = 0.0
+        for stem, n in used.items():
+            ratio, excess = self.stems[stem]
+            beyond = max(beyond, n * ratio - len(words) * excess)
+        return most, math.log1p(beyond)
 
     def calibrate(self, strongest: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression on held-back documents."""
         if not self.fitted or toxic.all() or not toxic.any():
             self.fitted = False
             return
-        x = np.stack([strongest, np.ones(len(strongest))], axis=1)
+        x = np.column_stack([strongest, np.ones(len(strongest))])
         share = np.full(len(strongest), 1 / len(strongest))
-        w = np.zeros(2)
+        w = np.zeros(3)
         for _ in range(50):
             p = 1 / (1 + np.exp(-(x @ w)))
-            slope = x.T @ (share * (p - toxic)) + 1e-4 * w * [1, 0]
-            curve = (x * (share * p * (1 - p))[:, None]).T @ x + np.diag([1e-4, 1e-9])
+            slope = x.T @ (share * (p - toxic)) + 1e-4 * w * [1, 1, 0]
+            curve = (x * (share * p * (1 - p))[:, None]).T @ x + np.diag([1e-4, 1e-4, 1e-9])
             w -= np.linalg.solve(curve, slope)
-        self.weight, self.bias = float(w[0]), float(w[1])
+        self.weights, self.bias = (float(w[0]), float(w[1])), float(w[2])
 
     def score(self, text: bytes) -> float:
         if not self.fitted:
             return 0.0
-        return 1 / (1 + math.exp(-max(-500.0, self.weight * self.strongest(text) + self.bias)))
+        word, stem = self.strongest(text)
+        total = self.weights[0] * word + self.weights[1] * stem + self.bias
+        return 1 / (1 + math.exp(-max(-500.0, total)))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -168,51 +227,70 @@ def fit(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Counter(), Counter()
+        stems_of: dict[bytes, set[str]] = {}
+        texts: Counter[str] = Counter()
+        around: Counter[str] = Counter()
         for batch in slices(batches):
             kinds = batch.column("toxic").to_pylist()
             for text, kind in zip(raw_texts(batch.column("text")), kinds, strict=True):
-                words[kind].update(text.split())
+                split = text.split()
+                words[kind].update(split)
+                if kind:
+                    stems: set[str] = set()
+                    for word in set(split):
+                        if word not in stems_of:
+                            stems_of[word] = word_stems(word.decode().lower())
+                        stems |= stems_of[word]
+                    texts.update(stems)
+                    around.update(dict.fromkeys(stems, len(split)))
         for kind, seen in enumerate(words):
             grams: Counter[str] = Counter()
             for word, n in seen.items():
                 for gram in word_grams(word.decode().lower(), order):
                     grams[gram] += n
+            # The empty gram stands for all words.
+            grams[""] = seen.total()
             columns = [pa.array([kind] * len(grams), pa.int32())]
             columns += [pa.array(list(grams), pa.string())]
             columns += [pa.array(list(grams.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["kind", "gram", "n"])
+            columns += [pa.array([c[g] * kind for g in grams], pa.int64()) for c in (texts, around)]
+            yield pa.RecordBatch.from_arrays(columns, ["kind", "gram", "n", "texts", "around"])
 
     grams = (
         sample.where(~F.col("scale"))
         .select("text", "toxic")
-        .mapInArrow(count, "kind int, gram string, n bigint")
+        .mapInArrow(count, "kind int, gram string, n bigint, texts bigint, around bigint")
         .groupBy("kind", "gram")
-        .agg(F.sum("n").alias("n"))
+        .agg(*[F.sum(c).alias(c) for c in ("n", "texts", "around")])
         .toArrow()
     )
     by_kind: tuple[dict[str, int], dict[str, int]] = ({}, {})
-    for kind, gram, n in zip(*(c.to_pylist() for c in grams.columns), strict=True):
+    spread: dict[str, tuple[int, int]] = {}
+    for kind, gram, n, texts, around in zip(*(c.to_pylist() for c in grams.columns), strict=True):
         by_kind[kind][gram] = n
-    model = ToxicityModel(by_kind[1], by_kind[0], order)
+        if texts:
+            spread[gram] = texts, around
+    words = by_kind[0].pop("", 0), by_kind[1].pop("", 0)
+    stems = typical_stems(by_kind[1], by_kind[0], spread, words)
+    model = ToxicityModel(by_kind[1], by_kind[0], order, stems)
     if model.fitted:
-        rows = strongest_words(sample.where("scale"), model).select("strongest", "toxic").toArrow()
-        x, y = (c.to_numpy() for c in rows.columns)
-        model.calibrate(x, y == 1)
+        rows = strongest_words(sample.where("scale"), model).toArrow()
+        toxic, *found = (c.to_numpy() for c in rows.columns)
+        model.calibrate(np.column_stack(found), toxic == 1)
     return model
 
 
 def strongest_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``toxic`` with the ratio of each text's most toxic word."""
+    """``toxic`` with the ratios of each text's most toxic word and stem."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [shared.value.strongest(t) for t in raw_texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(found, pa.float64())], ["toxic", "strongest"]
-            )
+            word, stem = (pa.array([x[k] for x in found], pa.float64()) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), word, stem], ["toxic", "word", "stem"])
 
-    return docs.select("toxic", "text").mapInArrow(measure, "toxic int, strongest double")
+    return docs.select("toxic", "text").mapInArrow(measure, "toxic int, word double, stem double")
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:

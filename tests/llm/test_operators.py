@@ -131,6 +131,26 @@ def test_toxicity_on_held_out_labels(spark):
     assert unlabelled.score(b"anything") == 0
 
 
+def test_toxic_stem_of_ordinary_syllables(spark):
+    # Made-up syllables: toxic texts use words that begin with "kerima" again and again,
+    # a few others do so once in a much longer text.
+    draw = np.random.default_rng(7)
+    parts = ["ke", "ri", "ma", "to", "lu", "sen", "da", "vo"]
+
+    def text(k: int) -> str:
+        words = ["".join(draw.choice(parts, 4)) for _ in range(60 if k % 4 == 0 else 300)]
+        words = [w for w in words if not w.startswith("kerima")]
+        marked = 6 if k % 4 == 0 else int(k % 20 == 1)
+        return " ".join(words + ["kerima" + "".join(draw.choice(parts, 2)) for _ in range(marked)])
+
+    rows = [(k, text(k), int(k % 4 == 0)) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.drop("text"))
+    scores = toxicity.toxicity(docs, model).where(toxicity.held_out()).collect()
+    right = [(r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in scores]
+    assert np.mean(right) > 0.95
+
+
 def test_mix_reaches_its_targets(spark, docs):
     rows = [(k, f"s{k % 5}", 1 + k * 7919 % 400) for k in range(1000)]
     sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
