@@ -176,13 +176,14 @@ class ToxicityModel:
             beyond = max(beyond, n * ratio - len(words) * excess)
         return most, math.log1p(beyond)
 
-    def calibrate(self, strongest: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression on held-back documents."""
+    def calibrate(self, strongest: np.ndarray, toxic: np.ndarray, toxic_share: float) -> None:
+        """Logistic regression on held-back documents, weighted so that ``toxic_share``
+        of them are toxic, however many of each class were drawn."""
         if not self.fitted or toxic.all() or not toxic.any():
             self.fitted = False
             return
         x = np.column_stack([strongest, np.ones(len(strongest))])
-        share = np.full(len(strongest), 1 / len(strongest))
+        share = np.where(toxic, toxic_share / toxic.sum(), (1 - toxic_share) / (~toxic).sum())
         w = np.zeros(3)
         for _ in range(50):
             p = 1 / (1 + np.exp(-(x @ w)))
@@ -211,7 +212,8 @@ def fit(
 
     ``labels`` has ``doc_id`` and ``toxic``. At most ``fit_documents`` documents of
     each class take part, so that what reaches Spark's driver is bounded however
-    large the tables are. If a class has none, every score is 0.
+    large the tables are. The score still follows the share of toxic documents among
+    all usable labels. If a class has none, every score is 0.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
     usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -276,7 +278,8 @@ def fit(
     if model.fitted:
         rows = strongest_words(sample.where("scale"), model).toArrow()
         toxic, *found = (c.to_numpy() for c in rows.columns)
-        model.calibrate(np.column_stack(found), toxic == 1)
+        labelled = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+        model.calibrate(np.column_stack(found), toxic == 1, labelled[1] / sum(labelled.values()))
     return model
 
 

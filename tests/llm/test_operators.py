@@ -132,16 +132,16 @@ def test_toxicity_on_held_out_labels(spark):
 
 
 def test_toxic_stem_of_ordinary_syllables(spark):
-    # Made-up syllables: toxic texts use words that begin with "kerima" again and again,
-    # a few others do so once in a much longer text.
+    # Made-up syllables: toxic texts use words that begin with "keri" again and again,
+    # a third of the others do so once in a much longer text.
     draw = np.random.default_rng(7)
     parts = ["ke", "ri", "ma", "to", "lu", "sen", "da", "vo"]
 
     def text(k: int) -> str:
         words = ["".join(draw.choice(parts, 4)) for _ in range(60 if k % 4 == 0 else 300)]
-        words = [w for w in words if not w.startswith("kerima")]
-        marked = 6 if k % 4 == 0 else int(k % 20 == 1)
-        return " ".join(words + ["kerima" + "".join(draw.choice(parts, 2)) for _ in range(marked)])
+        words = [w for w in words if not w.startswith("keri")]
+        marked = 6 if k % 4 == 0 else int(k % 4 == 1)
+        return " ".join(words + ["keri" + "".join(draw.choice(parts, 2)) for _ in range(marked)])
 
     rows = [(k, text(k), int(k % 4 == 0)) for k in range(900)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
@@ -151,6 +151,18 @@ def test_toxic_stem_of_ordinary_syllables(spark):
     assert np.mean(right) > 0.95
 
 
+def test_toxicity_keeps_its_scale_when_few_documents_are_drawn(spark):
+    # Made-up words: "zorgish" is in every toxic text and in one of ten others.
+    rows = [
+        (k, f"plain {'zorgish' if k % 10 == 0 or k % 100 < 10 else 'friendly'} talk", int(k % 10 == 0))
+        for k in range(6000)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    parts = docs.drop("toxic"), docs.drop("text")
+    whole, drawn = (toxicity.fit(*parts, n).score(b"plain zorgish talk") for n in (10_000, 300))
+    assert 0.4 < whole < 0.65 and abs(whole - drawn) < 0.12
+
+
 def test_mix_reaches_its_targets(spark, docs):
     rows = [(k, f"s{k % 5}", 1 + k * 7919 % 400) for k in range(1000)]
     sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
