@@ -18,6 +18,9 @@ from placeflow.llm.source_mixing import mix_documents
 from placeflow.llm.tokenizer import vocabulary_path
 from placeflow.llm.toxicity import THRESHOLD, fit, toxicity
 
+#: Documents with at least this much of their shingles in common are copies.
+SIMILAR_PERCENT = 80
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic, as learned from the labels of the data folder."""
@@ -35,7 +38,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    copies = near_duplicates(docs, SIMILAR_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

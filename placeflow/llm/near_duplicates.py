@@ -10,6 +10,7 @@ into blocks, and each pair of blocks is compared in a task of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ from placeflow.llm.components import connected_components
 
 WORDS = 5
 SIMILAR_PERCENT = 85
-#: 25 bands of 5 minima miss a pair of similarity 0.85 once in two million.
-BANDS, BAND_ROWS = 25, 5
+#: Minima in a band, and how often bands may miss a pair that is just similar enough.
+BAND_ROWS, MISSED = 5, 5.2e-7
 #: Share of equal minima that a link to a bucket's meeting point needs. It is far
 #: below the final similarity, since two similar documents may meet at a third one.
 MEETING_SHARE = 0.4
@@ -33,9 +34,18 @@ BLOCK = 2048
 #: Bits that tell most documents outside all families from their members.
 FILTER_BITS = 2**24
 
-_draw = np.random.default_rng(20240229)
-FACTORS = _draw.integers(0, 2**63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _draw.integers(0, 2**63, BANDS * BAND_ROWS, np.uint64)
+
+def bands_for(percent: int) -> int:
+    """Bands that a pair of this similarity needs: 25 for 85 percent, 37 for 80."""
+    agree = min((percent / 100) ** BAND_ROWS, 1 - MISSED)
+    return math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+
+def hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets of the universal hash functions, the same in every task."""
+    draw = np.random.default_rng(20240229)
+    factors = draw.integers(0, 2**63, bands * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, draw.integers(0, 2**63, bands * BAND_ROWS, np.uint64)
 
 
 class _WordHashes(dict):
@@ -64,13 +74,13 @@ def shingles(text: bytes, hashes: dict[bytes, int], width: int = WORDS) -> np.nd
     return np.unique(mix64(total))
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def signatures(sets: list[np.ndarray], factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The least value of each universal hash function over each (non-empty) set."""
     every = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    found = np.empty((len(FACTORS), len(sets)), np.uint64)
+    found = np.empty((len(factors), len(sets)), np.uint64)
     value = np.empty_like(every)
-    for k, (a, b) in enumerate(zip(FACTORS, OFFSETS, strict=True)):
+    for k, (a, b) in enumerate(zip(factors, offsets, strict=True)):
         np.multiply(every, a, out=value)
         np.add(value, b, out=value)
         found[k] = np.minimum.reduceat(value, starts)
@@ -83,8 +93,9 @@ FEATURES = (
 )
 
 
-def features(docs: DataFrame) -> DataFrame:
+def features(docs: DataFrame, n_bands: int) -> DataFrame:
     """Size, fingerprint, band keys and signature of each document's shingle set."""
+    factors, offsets = hash_functions(n_bands)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -94,8 +105,8 @@ def features(docs: DataFrame) -> DataFrame:
             bands: list = [None] * len(sets)
             short: list = [None] * len(sets)
             if full:
-                least = signatures([sets[k] for k in full])
-                keys = np.zeros((len(full), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                least = signatures([sets[k] for k in full], factors, offsets)
+                keys = np.zeros((len(full), n_bands), np.uint64) + np.arange(n_bands, dtype=np.uint64)
                 for r in range(BAND_ROWS):
                     keys = mix64(keys ^ least[:, r::BAND_ROWS]) + np.uint64(r)
                 top = (least >> np.uint64(48)).astype("<u2")
@@ -296,7 +307,7 @@ def near_duplicates(
     nothing. Rows that share an id count as one document; a row without an id is
     never linked and always kept. An empty table gives no rows.
     """
-    found = saved(features(docs), "near-duplicate-features")
+    found = saved(features(docs, bands_for(percent)), "near-duplicate-features")
     sets = ["n_shingles", "set_sum", "set_xor"]
     full = found.where("n_shingles > 0 and doc_id is not null")
     classes = saved(full.groupBy(*sets).agg(F.min("doc_id").alias("first")), "equal-sets")

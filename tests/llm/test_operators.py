@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from placeflow.llm import (
     language_model,
     line_dedup,
@@ -109,6 +110,17 @@ def test_near_duplicates_and_chains(spark, docs):
     assert {r.component_id for r in links.collect()} == {0}
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{k}" for k in range(220)]
+    # 176 of 216 shingles in common.
+    rows = [(1, " ".join(words[:200])), (2, " ".join(words[20:]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 2
+    assert near_duplicates.bands_for(85) == 25 and near_duplicates.bands_for(80) == 37
+
+
 def test_shared_lines(docs):
     found = {r.doc_id: r for r in line_dedup.drop_shared_lines(docs).collect()}
     assert found[10].text == "10 own" and found[10].n_dropped == 1
