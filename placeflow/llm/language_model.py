@@ -35,8 +35,6 @@ from placeflow.llm.recurrent import RecurrentModel
 
 #: Words with tokens of their own, at most.
 VOCABULARY = 2048
-#: One training document in so many takes part in the gradient steps.
-TRAIN_EVERY = 8
 ROUNDS = 2
 LESSON_TOKENS = 2048
 #: Tokens that are scored side by side in a task.
@@ -183,7 +181,7 @@ def encoded(rows: DataFrame, counted: DataFrame, words: Vocabulary) -> DataFrame
     """Documents as token numbers, with what needs only the counts: the baseline's
     score, and the log-probability of the rarer words within their bands.
 
-    ``lesson`` holds the tokens of documents to train on. There each word counts as if
+    ``lesson`` holds the tokens of all documents that are not held out. There each word counts as if
     this occurrence were not known, so that the network learns how often new texts
     bring unseen words.
     """
@@ -203,7 +201,7 @@ def encoded(rows: DataFrame, counted: DataFrame, words: Vocabulary) -> DataFrame
         inside = np.where(rare, np.log10(np.maximum(counts, 1) / vocab.band_total[band(counts)]), 0)
         base = np.log10(counts + ADDED) - smoothed
         lessons = vocab.encode(hashes, np.maximum(counts - 1, 0))
-        learn = table.column("learn").to_pylist()
+        held = table.column("held_out").to_pylist()
         cuts = starts[1:]
         columns = [
             table.column("doc_id"),
@@ -214,8 +212,8 @@ def encoded(rows: DataFrame, counted: DataFrame, words: Vocabulary) -> DataFrame
             np.add.reduceat(inside, starts),
             [x.astype("<u2").tobytes() for x in np.split(tokens, cuts)],
             [
-                x.astype("<u2").tobytes() if use else None
-                for x, use in zip(np.split(lessons, cuts), learn, strict=True)
+                None if out else x.astype("<u2").tobytes()
+                for x, out in zip(np.split(lessons, cuts), held, strict=True)
             ],
             table.column(BUCKET),
         ]
@@ -297,10 +295,9 @@ def language_scores(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     Null and empty texts consist of their end. Repeated rows are scored, and learned
     from, each on its own. An empty table gives no rows.
     """
-    turn = F.pmod(F.xxhash64(F.lit("lesson"), "doc_id"), F.lit(TRAIN_EVERY)) == 0
     out = F.coalesce(held_out(), F.lit(False))
     rows = docs.select("doc_id", text_column().alias("text"), out.alias("held_out"))
-    rows, shards = bucketed(rows.withColumn("learn", turn & ~F.col("held_out")))
+    rows, shards = bucketed(rows)
     counted = saved(counted_words(rows, shards), "word-counts")
     words = vocabulary(counted)
     documents = saved(encoded(rows, counted, words), "encoded-documents")

@@ -195,6 +195,18 @@ def test_language_model_counts_every_token(docs):
     assert {r.train_tokens for r in found} == {learned}
 
 
+def test_language_model_trains_on_all_that_is_not_held_out(docs, monkeypatch):
+    seen, train = [], language_model.trained
+
+    def watched(documents, words, rounds):
+        seen.append(documents.where("held_out = (lesson is null)").count())
+        return train(documents, words, rounds)
+
+    monkeypatch.setattr(language_model, "trained", watched)
+    language_model.language_scores(docs, rounds=1)
+    assert seen == [len(ROWS)]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     points = np.random.default_rng(3).standard_normal((400, 8)).round(3)
     rows = [(k, v.tolist()) for k, v in enumerate(points)]
