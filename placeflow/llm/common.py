@@ -3,7 +3,9 @@ tables in the shared folder, and running numpy code over Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -114,3 +116,62 @@ def packets(bucket: int, hashes: np.ndarray, counts: np.ndarray, shards: int) ->
 def unpack(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
     """Numpy views of a column of packed integers."""
     return [np.frombuffer(x, kind) for x in column.to_pylist()]
+
+
+#: Spark's names for the Arrow types of columns made in Python.
+SPARK_TYPES = {
+    pa.int32(): "int",
+    pa.int64(): "bigint",
+    pa.bool_(): "boolean",
+    pa.string(): "string",
+    pa.binary(): "binary",
+    pa.list_(pa.int64()): "array<bigint>",
+    pa.list_(pa.string()): "array<string>",
+}
+
+
+def map_rows(
+    rows: DataFrame,
+    schema: pa.Schema,
+    step: Callable[[Iterator[dict]], Iterator[dict]],
+    size: Callable[[dict], int] = lambda row: 1,
+    batch_size: int = 4096,
+) -> DataFrame:
+    """Rows through a generator that sees one partition as a stream of dicts.
+
+    Only what the generator holds is in memory, and one batch of results, which is sent
+    on once the ``size`` of its rows adds up to ``batch_size``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for row in step(row for batch in slices(batches) for row in batch.to_pylist()):
+            found.append(row)
+            held += size(row)
+            if held >= batch_size:
+                yield pa.RecordBatch.from_pylist(found, schema=schema)
+                found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_pylist(found, schema=schema)
+
+    return rows.mapInArrow(run, ", ".join(f"{f.name} {SPARK_TYPES[f.type]}" for f in schema))
+
+
+def joined_sha256(
+    rows: DataFrame, key: str, order: list[str | Column], value: str, separator: str
+) -> DataFrame:
+    """(key, sha256): the SHA-256 of each key's values, joined in order, in lower-case hex.
+
+    ``key`` holds bigints, ``value`` strings. A key's values pass through one task as a
+    stream, as the hash is sequential, but are never held there together.
+    """
+
+    def digests(found: Iterator[dict]) -> Iterator[dict]:
+        for k, group in groupby(found, lambda row: row[key]):
+            digest = sha256()
+            for n, row in enumerate(group):
+                digest.update((separator * (n > 0) + row[value]).encode())
+            yield {key: k, "sha256": digest.hexdigest()}
+
+    ordered = rows.repartition(key).sortWithinPartitions(key, *order).select(key, value)
+    return map_rows(ordered, pa.schema([(key, pa.int64()), ("sha256", pa.string())]), digests)
