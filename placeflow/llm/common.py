@@ -162,7 +162,7 @@ def joined_sha256(
 ) -> DataFrame:
     """(key, sha256): the SHA-256 of each key's values, joined in order, in lower-case hex.
 
-    ``key`` holds bigints, ``value`` strings. A key's values pass through one task as a
+    ``key`` is one column, ``value`` holds strings. A key's values pass through one task as a
     stream, as the hash is sequential, but are never held there together.
     """
 
@@ -174,4 +174,5 @@ def joined_sha256(
             yield {key: k, "sha256": digest.hexdigest()}
 
     ordered = rows.repartition(key).sortWithinPartitions(key, *order).select(key, value)
-    return map_rows(ordered, pa.schema([(key, pa.int64()), ("sha256", pa.string())]), digests)
+    kind = next(k for k, name in SPARK_TYPES.items() if name == rows.schema[key].dataType.simpleString())
+    return map_rows(ordered, pa.schema([(key, kind), ("sha256", pa.string())]), digests)
