@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often ``use`` refers to it.
+
+    A plain expression that names a parsed body five times may parse it five times.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def whole_json(body: Column) -> Column:
     """The body as a VARIANT, or null if it is not exactly one JSON value.
 
-    Spark's parser ignores what follows the first value. Inside brackets it can't: text
-    after the value then breaks the array, and a second value makes it longer.
+    Spark's parser ignores what follows the first value. Here the body's own hash follows
+    it in an array: it is only found there if the body is one whole value.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    end = F.xxhash64(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), end.cast("string"), F.lit("]")))
+    return once(
+        listed,
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == end, F.try_variant_get(pair, "$[0]", "variant")
+        ),
+    )

@@ -33,17 +33,36 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, f"^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+\\z", "")
 
 
+#: What the numbers 128 to 159 stand for in pages: characters of Windows-1252, where it
+#: has one, and the controls themselves where it has none.
+_WINDOWS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
+#: Names that may do without their semicolon, and be followed by more letters; longest first.
+_OPEN_NAMES = sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True)
+
+
 def _code_point_text(cp: Column) -> Column:
-    """The one-character string for a code point; invalid ones become U+FFFD."""
+    """What a numeric reference stands for: invalid numbers give U+FFFD, controls and
+    code points that are no characters give nothing."""
     valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+    nothing = (
+        cp.between(1, 8) | cp.between(14, 31) | cp.isin(11, 127) | cp.between(0xFDD0, 0xFDEF)
+        | (cp.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
+    )
     char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-    return F.when(valid, char).otherwise(F.lit("\ufffd"))
+    return (
+        F.when(~valid, F.lit("\ufffd"))
+        .when(cp.between(128, 159), F.substring(F.lit(_WINDOWS), (cp - 127).cast("int"), F.lit(1)))
+        .when(nothing, F.lit(""))
+        .otherwise(char)
+    )
 
 
 def _decode_token(t: Column) -> Column:
     # All names that HTML defines; a constant, so it is read once per query.
     names = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
     named = F.try_element_at(names, F.substring(t, 2, 40))
+    begun = F.regexp_extract(t, f"^&({'|'.join(_OPEN_NAMES)})", 1)
+    rest = F.substring(t, F.length(begun) + 2, F.length(t))
     dec = F.regexp_extract(t, r"^&#0*([0-9]+);?$", 1)
     hexa = F.regexp_extract(t, r"^&#[xX]0*([0-9a-fA-F]+);?$", 1)
     dec_cp = F.when(F.length(dec) > 7, F.lit(0x110000)).otherwise(dec.try_cast("bigint"))
@@ -51,10 +70,10 @@ def _decode_token(t: Column) -> Column:
         F.conv(hexa, 16, 10).try_cast("bigint")
     )
     return (
-        F.when(F.length(dec) > 0, _code_point_text(dec_cp))
+        F.when(~t.startswith("&"), t)
+        .when(F.length(dec) > 0, _code_point_text(dec_cp))
         .when(F.length(hexa) > 0, _code_point_text(hex_cp))
-        .when(t.startswith("&"), F.coalesce(named, t))
-        .otherwise(t)
+        .otherwise(F.coalesce(named, F.concat(F.try_element_at(names, begun), rest), t))
     )
 
 

@@ -32,13 +32,10 @@ def _networks(v: Column) -> Column:
 def parsed_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog rows with their networks array and a status: 'unparsed',
     'no_networks' or null when usable."""
-    v = whole_json(F.col("body"))
-    status = F.when(v.isNull(), F.lit("unparsed")).when(
-        _networks(v).isNull(), F.lit("no_networks")
-    )
-    return catalog.select(
-        "payload_id", "fetched_at", status.alias("status"), _networks(v).alias("networks")
-    )
+    parsed = catalog.select("payload_id", "fetched_at", whole_json(F.col("body")).alias("v"))
+    found = parsed.select("payload_id", "fetched_at", "v", _networks(F.col("v")).alias("networks"))
+    status = F.when(F.col("v").isNull(), "unparsed").when(F.col("networks").isNull(), "no_networks")
+    return found.select("payload_id", "fetched_at", status.alias("status"), "networks")
 
 
 def network_catalog(catalog: DataFrame) -> DataFrame:

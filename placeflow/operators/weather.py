@@ -8,36 +8,40 @@ SHA-256 digest of the body rather than the body itself, so the shuffle carries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.functions.payload import whole_json
+from placeflow.functions.payload import once, whole_json
 from placeflow.functions.text import city_label
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-def parse_weather_rows(payloads: DataFrame) -> DataFrame:
-    """Every landed row as (lat, lon, fetched_at, _digest, reason, temp_f); reason
-    is null for a usable reading. Works on batch and streaming inputs."""
-    v = whole_json(F.col("body"))
-    main = F.try_variant_get(v, "$.main", "variant")
+def _reading(v: Column) -> Column:
+    """(reason, temp_f) of a parsed body."""
     temp = F.try_variant_get(v, "$.main.temp", "variant")
-    main_is_object = F.schema_of_variant(main).startswith("OBJECT")
     reason = (
         F.when(v.isNull(), F.lit("unparsed"))
-        .when(main.isNull() | ~main_is_object | temp.isNull(), F.lit("no_temp"))
+        .when(temp.isNull(), F.lit("no_temp"))
         .when(F.is_variant_null(temp), F.lit("null_temp"))
         .when(~F.schema_of_variant(temp).rlike(_NUMBER_TYPES), F.lit("bad_temp"))
     )
+    return F.struct(
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.try_variant_get(v, "$.main.temp", "double")).alias("temp_f"),
+    )
+
+
+def parse_weather_rows(payloads: DataFrame) -> DataFrame:
+    """Every landed row as (lat, lon, fetched_at, _digest, reason, temp_f); reason
+    is null for a usable reading. Works on batch and streaming inputs."""
     return payloads.select(
         "lat",
         "lon",
         "fetched_at",
         F.sha2(F.col("body"), 256).alias("_digest"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.try_variant_get(temp, "$", "double")).alias("temp_f"),
-    )
+        once(whole_json(F.col("body")), _reading).alias("_reading"),
+    ).select("lat", "lon", "fetched_at", "_digest", "_reading.reason", "_reading.temp_f")
 
 
 # A landed row is identified by its requested coordinates, time and body digest.

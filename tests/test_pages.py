@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from html import unescape
+from html.entities import html5
+
 import pytest
+from pyspark.sql import functions as F
 
+from placeflow.functions.payload import whole_json
+from placeflow.functions.text import decode_entities
 from placeflow.sinks.store import TableStore
 from placeflow.operators.bikes import read_bike_snapshot
 from placeflow.sources.html import CITY_TABLE_CLASS, html_table_rows
@@ -48,6 +54,20 @@ def test_cells(spark, name):
     assert [[tuple(c) for c in r.cells] for r in rows] == expected
 
 
+def test_references_as_html_defines_them(spark):
+    texts = ["a &#150; b", "&#x92;s", "AT&ampT", "&copy2024", "&notit;", "&#;", "&x;", "&amp;lt;", "&&amp"]
+    texts += [f"&{name}{after}" for name in html5 for after in ("", "q")]
+    texts += [f"&#{n};" for n in (*range(256), 0xD800, 0xFDD0, 0x1FFFE, 0x10FFFF, 0x110000, 10**12)]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_entities(F.col("t")))
+    assert {a: b for a, b in found.collect()} == {t: unescape(t) for t in texts}
+
+
+def test_a_body_is_one_json_value_or_nothing(spark):
+    bodies = ['{"A": 1}] xx', '{"A": 1} {"B": 2}', '{"A": 1}, {"B": 2}', '{"A": 1}}', "", None, ' {"A": [1]}\n']
+    found = spark.createDataFrame([(b,) for b in bodies], "b string").select(F.to_json(whole_json(F.col("b"))))
+    assert [r[0] for r in found.collect()] == [None] * 6 + ['{"A":[1]}']
+
+
 def test_snapshot_with_text_after_it_gives_no_rows(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = [(1, '{"A": 1} xx'), (2, '{"B": 1, "B": 2}')]
