@@ -30,3 +30,19 @@ def whole_json(body: Column) -> Column:
             F.try_variant_get(pair, "$[1]", "bigint") == end, F.try_variant_get(pair, "$[0]", "variant")
         ),
     )
+
+
+_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+
+
+def is_number(v: Column) -> Column:
+    """Whether a VARIANT is a JSON number; a text that looks like one is not."""
+    return F.schema_of_variant(v).rlike(_NUMBER_TYPES)
+
+
+def json_number(v: Column, path: str) -> Column:
+    """The JSON number at a path as a double; null if there is none."""
+    return once(
+        F.try_variant_get(v, path, "variant"),
+        lambda found: F.when(is_number(found), F.try_variant_get(found, "$", "double")),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.functions.payload import whole_json
+from placeflow.functions.payload import json_number, whole_json
 from placeflow.functions.text import label_name
 from placeflow.operators.ordering import first_of, last_of
 
@@ -38,8 +38,11 @@ def parsed_catalog(catalog: DataFrame) -> DataFrame:
     return found.select("payload_id", "fetched_at", status.alias("status"), "networks")
 
 
-def network_catalog(catalog: DataFrame) -> DataFrame:
-    """One row per listed network: (payload_id, pos, network_id, label, country)."""
+def network_catalog(catalog: DataFrame, *more: Column) -> DataFrame:
+    """One row per listed network: (payload_id, pos, network_id, label, country).
+
+    ``more`` columns may read the network's catalog entry, the VARIANT ``e``.
+    """
     rows = parsed_catalog(catalog).select(
         "payload_id", F.posexplode("networks").alias("pos", "e")
     )
@@ -49,9 +52,19 @@ def network_catalog(catalog: DataFrame) -> DataFrame:
         F.try_variant_get("e", "$.id", "string").alias("network_id"),
         F.try_variant_get("e", "$.location.city", "string").alias("label"),
         F.try_variant_get("e", "$.location.country", "string").alias("country"),
+        *more,
     )
 
 
+def located_networks(catalog: DataFrame) -> DataFrame:
+    """(network_id, label, lat, lon) of each US network, from its last catalog entry; lat
+    and lon are null where that entry gives no number for them."""
+    at = [json_number(F.col("e"), f"$.location.{c}itude").alias(c[:3]) for c in ("lat", "long")]
+    listed = us_networks(network_catalog(catalog, *at)).where(F.col("network_id").isNotNull())
+    last = listed.groupBy("network_id").agg(last_of("payload_id", "pos", "label", "lat", "lon").alias("e"))
+    return last.select("network_id", "e.label", "e.lat", "e.lon")
+
+
 def apply_aliases(label: Column, aliases: dict[str, str]) -> Column:
     if not aliases:
         return label
@@ -149,6 +162,56 @@ def station_rows(latest: DataFrame) -> DataFrame:
     )
 
 
+def valid_details(details: DataFrame) -> DataFrame:
+    """(network_id, fetched_at) of each detail whose body holds a stations array."""
+    return details.where(_stations(F.col("body")).isNotNull()).select("network_id", "fetched_at")
+
+
+def station_positions(latest: DataFrame) -> DataFrame:
+    """(network_id, lat, lon, capacity) of each station in the latest valid details; lat
+    and lon are null where they are no numbers."""
+    stations = latest.select("network_id", F.explode(_stations(F.col("body"))).alias("e"))
+    at = [json_number(F.col("e"), f"$.{c}itude").alias(c[:3]) for c in ("lat", "long")]
+    return stations.select("network_id", *at, station_capacity(F.col("e")).alias("capacity"))
+
+
+def _totals(stations: Column) -> Column:
+    """Free bikes and capacity of a network's stations; null without a stations array."""
+    zero = F.lit(0).cast("bigint")
+    start = F.struct(zero.alias("free_bikes"), zero.alias("capacity"))
+
+    def add(sums: Column, e: Column) -> Column:
+        free = F.coalesce(_count(e, "free_bikes"), zero)
+        return F.struct(
+            (sums["free_bikes"] + free).alias("free_bikes"),
+            (sums["capacity"] + station_capacity(e)).alias("capacity"),
+        )
+
+    return F.aggregate(stations, start, add)
+
+
+def detail_history(details: DataFrame) -> DataFrame:
+    """(network_id, fetched_at, free_bikes, capacity) of every valid detail.
+
+    Of several bodies of one network at one time, the greatest counts, valid or not. Only
+    the bodies of such times are sorted; all others are summed up where they are read.
+    """
+    key = ["network_id", "fetched_at"]
+    found = details.select(*key, F.sha2("body", 256).alias("digest"), _totals(_stations(F.col("body"))).alias("sums"))
+    times = found.groupBy(*key).agg(
+        F.max("sums").alias("sums"), (F.min("digest") != F.max("digest")).alias("several")
+    )
+    again = details.join(times.where("several"), key, "left_semi").groupBy(*key).agg(F.max("body").alias("body"))
+    greatest = again.select(*key, _totals(_stations(F.col("body"))).alias("sums"))
+    return (
+        times.where("not several")
+        .select(*key, "sums")
+        .union(greatest)
+        .where("sums is not null")
+        .select(*key, "sums.free_bikes", "sums.capacity")
+    )
+
+
 def network_capacity(networks: DataFrame, capacities: DataFrame) -> DataFrame:
     """Capacity of each listed network; valid is false (capacity null) when it has
     no detail or its latest detail is invalid."""

@@ -11,9 +11,9 @@ from placeflow.functions.text import strip_text
 from placeflow.operators.bikes import is_json_object, read_bike_snapshot
 from placeflow.operators.ordering import last_of
 
-_NUMBER = r"(None|[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+NUMBER = r"(None|[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 #: State, mean temperature, mean capacity and population; the state may hold commas.
-REPORT_LINE = rf"(?s)^(.*),{_NUMBER},{_NUMBER},{_NUMBER}$"
+REPORT_LINE = rf"(?s)^(.*),{NUMBER},{NUMBER},{NUMBER}$"
 
 
 def saved_summary(reports: DataFrame) -> DataFrame:

@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.functions.payload import once, whole_json
+from placeflow.functions.payload import is_number, once, whole_json
 from placeflow.functions.text import city_label
 
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-
-
 def _reading(v: Column) -> Column:
     """(reason, temp_f) of a parsed body."""
     temp = F.try_variant_get(v, "$.main.temp", "variant")
@@ -24,7 +21,7 @@ def _reading(v: Column) -> Column:
         F.when(v.isNull(), F.lit("unparsed"))
         .when(temp.isNull(), F.lit("no_temp"))
         .when(F.is_variant_null(temp), F.lit("null_temp"))
-        .when(~F.schema_of_variant(temp).rlike(_NUMBER_TYPES), F.lit("bad_temp"))
+        .when(~is_number(temp), F.lit("bad_temp"))
     )
     return F.struct(
         reason.alias("reason"),

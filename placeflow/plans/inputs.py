@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from placeflow.operators import bikes, records, weather
+from placeflow.operators import bikes, history, records, weather
 from placeflow.sources.html import CITY_TABLE_CLASS, html_table_rows
 from placeflow.sources.landed import Landed
 
@@ -116,6 +116,17 @@ class CityInputs:
     def us_networks(self) -> DataFrame:
         return bikes.us_networks(self.networks)
 
+    @cached_property
+    def located_networks(self) -> DataFrame:
+        """Each US network once, with its last label and position (checkpointed)."""
+        return bikes.located_networks(self.catalog).checkpoint(eager=True)
+
+    @cached_property
+    def bike_weather_history(self) -> DataFrame:
+        return history.bike_weather_history(
+            bikes.detail_history(self.details), self.located_networks, self.latest_records, self.readings
+        )
+
     @cached_property
     def latest_details(self) -> DataFrame:
         return bikes.latest_details(self.details)

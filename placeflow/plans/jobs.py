@@ -16,6 +16,9 @@ from placeflow import schemas
 from placeflow.operators import loading, rollups
 from placeflow.operators.ordering import add_positions
 from placeflow.operators.records import rejects_from
+from placeflow.operators.repair import repaired_cities, unlisted_cities
+from placeflow.operators.reports import checked_reports
+from placeflow.operators.reports import report_history as rows_of_reports
 from placeflow.operators.updates import update_by_city_state, update_by_name, update_by_name_state
 from placeflow.plans.inputs import CityInputs
 from placeflow.schemas import CITY_COLUMNS
@@ -252,6 +255,26 @@ def full_refresh(inputs: CityInputs, store: TableStore) -> DataFrame:
     return store.spark.read.schema(schemas.CITIES).parquet(path)
 
 
+def city_table_repair(inputs: CityInputs, store: TableStore) -> DataFrame:
+    """Bring the stored city table in line with the list: every listed city once, with the
+    ids and measures it had. Rows of no listed city go to the quarantine table."""
+    cities = store.read(CITIES, schemas.CITIES)
+    states = run_states_extend(inputs, store)
+    store.write(f"{CITIES}_quarantine", unlisted_cities(inputs.ranked, states, cities))
+    path = store.write(CITIES, repaired_cities(inputs.ranked, states, cities))
+    return store.spark.read.schema(schemas.CITIES).parquet(path)
+
+
+def report_history(reports: DataFrame, out_dir: str) -> DataFrame:
+    """Write the history of all saved reports, and those refused with the reason."""
+    checked = checked_reports(reports)
+    refused = checked.where("reason is not null").drop("lines")
+    refused.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    history = rows_of_reports(checked)
+    history.write.mode("overwrite").parquet(f"{out_dir}/history")
+    return reports.sparkSession.read.schema(history.schema).parquet(f"{out_dir}/history")
+
+
 def city_scrape(inputs: CityInputs, out_dir: str) -> DataFrame:
     """Write the deduplicated, ranked record table and the quarantine of rows
     that do not parse; returns the record table as written."""

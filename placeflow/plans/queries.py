@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow import schemas
-from placeflow.operators import bikes, drift, records, rollups, weather
+from placeflow.operators import bikes, drift, history, places, records, refetch, reports, rollups, weather
 from placeflow.operators import loading as load_ops
 from placeflow.plans import jobs
 from placeflow.plans.inputs import CityInputs
@@ -110,6 +110,11 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.report_changes(state_summary(spark, data_dir), Landed(spark, data_dir).saved_reports())
 
 
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved reports as one table; writes it, and the refused reports beside it."""
+    return jobs.report_history(Landed(spark, data_dir).saved_reports(), new_work_dir(spark, "report_history"))
+
+
 # -- list pages -----------------------------------------------------------------
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs(spark, data_dir).rows
@@ -143,6 +148,12 @@ def approx_distinct_names_by_state(spark: SparkSession, data_dir: str) -> DataFr
     return rollups.approx_distinct_names_by_state(_inputs(spark, data_dir).records)
 
 
+def lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List addresses whose newest fetch gives no city."""
+    inputs = _inputs(spark, data_dir)
+    return refetch.lost_pages(inputs.pages, inputs.records)
+
+
 # -- loading --------------------------------------------------------------------
 def states_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "states_extend")
@@ -204,6 +215,13 @@ def cursor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.cursor_drift(ranked, landed.city_bike(), landed.states())
 
 
+def city_table_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The stored city table with every city of the moved list exactly once. Called again
+    with the same ``store_dir``, it changes nothing."""
+    pages = CityInputs(Landed(spark, data_dir).relisted_pages())
+    return jobs.city_table_repair(pages, _store(spark, data_dir, "city_table_repair", store_dir))
+
+
 # -- weather --------------------------------------------------------------------
 def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs(spark, data_dir).readings
@@ -336,6 +354,46 @@ def unmatched_bike_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.join(names, "name", "left_anti").select("label", "name", F.col("value").alias("capacity"))
 
 
+# -- bikes where and when -----------------------------------------------------------
+def nearest_listed_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each US network with the listed city nearest to it, whatever its label says."""
+    inputs = _inputs(spark, data_dir)
+    return places.nearest_listed_city(inputs.located_networks, inputs.ranked, inputs.detail_capacity)
+
+
+def bike_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed city with the docks within 10 km of it."""
+    inputs = _inputs(spark, data_dir)
+    us = inputs.us_networks.select("network_id").distinct()
+    stations = bikes.station_positions(inputs.latest_details.join(us, "network_id", "left_semi"))
+    return places.bike_reach(inputs.latest_records, stations)
+
+
+def bike_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free bikes and docks of each network at every fetch, beside the weather then."""
+    return _inputs(spark, data_dir).bike_weather_history
+
+
+def weather_bike_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the share of free bikes changes with the temperature, per state."""
+    inputs = _inputs(spark, data_dir)
+    return history.weather_bike_effect(inputs.bike_weather_history, inputs.latest_records)
+
+
+def daily_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state report's means as they stood at the end of every day."""
+    inputs = _inputs(spark, data_dir)
+    details = bikes.detail_history(inputs.details).checkpoint(eager=True)
+    readings = inputs.readings.checkpoint(eager=True)
+    return history.daily_state_history(inputs.latest_records, readings, inputs.us_networks, details)
+
+
+def stale_network_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US networks with no valid detail within a day of the newest one."""
+    inputs = _inputs(spark, data_dir)
+    return refetch.stale_network_details(inputs.located_networks, inputs.details)
+
+
 # -- end-to-end summaries -------------------------------------------------------
 def enriched_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)

@@ -59,6 +59,11 @@ def target_table(html: Column, css_class: str = CITY_TABLE_CLASS) -> Column:
     return F.aggregate(F.split(rest, _TABLE_EDGE), start, add, lambda state: state["text"])
 
 
+def has_target_table(html: Column, css_class: str = CITY_TABLE_CLASS) -> Column:
+    """Whether a page holds a table of this class, outside comments."""
+    return F.regexp_replace(html, COMMENT, "").rlike(_table_pattern(css_class))
+
+
 def cell_struct(cell_html):
     return F.struct(
         html_text(cell_html).alias("text"),
