@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placeflow import schemas
 from placeflow.operators import bikes, drift, history, places, records, refetch, reports, rollups, weather
 from placeflow.operators import loading as load_ops
-from placeflow.plans import jobs
+from placeflow.plans import delta, jobs
 from placeflow.plans.inputs import CityInputs
 from placeflow.schemas import CITY_COLUMNS
 from placeflow.session import new_work_dir
@@ -209,6 +209,27 @@ def load_until_complete(
     return jobs.load_until_complete(_inputs(spark, data_dir), store, size)
 
 
+def delta_run(
+    spark: SparkSession, data_dir: str, since: str = "2026-09-01 00:00:00", store_dir: str | None = None
+) -> DataFrame:
+    """What changed for each city with the newly landed list and the payloads fetched from
+    ``since`` (UTC) on; only these are parsed in the second of the two runs."""
+    landed = Landed(spark, data_dir)
+    store = TableStore(spark, store_dir or new_work_dir(spark, "delta_run"))
+    new = F.col("fetched_at") >= F.to_timestamp(F.lit(since + "+00:00"))
+
+    def payloads(which) -> dict[str, DataFrame]:
+        return {
+            "weather_payloads": landed.weather_payloads().where(which),
+            "catalog": landed.catalog_payloads().where(which),
+            "details": landed.detail_payloads().where(which),
+        }
+
+    if not store.versions(delta.LISTED):
+        delta.delta_run(store, pages=landed.city_pages(), **payloads(~new))
+    return delta.delta_run(store, pages=landed.relisted_pages(), **payloads(new))
+
+
 def cursor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     ranked = CityInputs(landed.relisted_pages()).ranked

@@ -72,7 +72,7 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return bool(there.getFileSystem(conf).exists(there))
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str) -> DataFrame:
         """The current version with a fixed schema; an empty table on a first run."""
         path = self.current_path(name)
         if path is None:
