@@ -110,16 +110,18 @@ def station_capacity(e: Column) -> Column:
     )
 
 
-def detail_capacity(latest: DataFrame) -> DataFrame:
+def detail_capacity(latest: DataFrame, *more: Column) -> DataFrame:
     """(network_id, fetched_at, capacity, valid) of each network's latest detail;
-    capacity is null when the detail is not valid, 0 with no stations."""
-    with_st = latest.select("network_id", "fetched_at", _stations(F.col("body")).alias("_st"))
+    capacity is null when the detail is not valid, 0 with no stations. ``more`` columns
+    may read the body."""
+    with_st = latest.select("network_id", "fetched_at", _stations(F.col("body")).alias("_st"), *more)
     capacity = F.aggregate("_st", F.lit(0).cast("bigint"), lambda acc, e: acc + station_capacity(e))
     return with_st.select(
         "network_id",
         "fetched_at",
         F.when(F.col("_st").isNotNull(), capacity).alias("capacity"),
         F.col("_st").isNotNull().alias("valid"),
+        *with_st.columns[3:],
     )
 
 

@@ -491,7 +491,9 @@ def hourly_state_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_stream_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_stream(
         spark, data_dir, "detail_stream_capacity",
-        lambda landed, o, c: streams.start_detail_capacity(_stream_of(landed, "detail_payloads"), o, c),
+        lambda landed, o, c: streams.start_detail_capacity(
+            _stream_of(landed, "detail_payloads"), landed.detail_payloads(), o, c
+        ),
     )
     return streams.read_detail_capacity(spark, out)
 
@@ -501,6 +503,7 @@ def detail_stream_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "detail_stream_city_upsert",
         lambda landed, o, c: streams.start_detail_city_upsert(
             _stream_of(landed, "detail_payloads"),
+            landed.detail_payloads(),
             landed.catalog_payloads(),
             landed.bike_snapshot(),
             landed.city_bike(),
@@ -508,4 +511,4 @@ def detail_stream_city_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             c,
         ),
     )
-    return streams.read_city_versions(spark, out)
+    return streams.read_bike_city_table(spark, out)

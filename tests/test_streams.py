@@ -6,8 +6,12 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from datetime import date
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from placeflow import schemas
 from placeflow.operators import bikes
@@ -15,6 +19,7 @@ from placeflow.plans import queries as Q
 from placeflow.session import new_work_dir
 from placeflow.sources.landed import Landed
 from placeflow.streaming import jobs as streams
+from placeflow.streaming.log import BatchLog
 from tests import duck, model
 from tests.conftest import data_dir
 
@@ -123,3 +128,51 @@ def test_weather_city_upsert_across_a_restart(spark):
         streams.start_weather_city_upsert(frame, landed.city_pages(), landed.city_bike(), out, ckpt).awaitTermination()
     got = duck.spark_rows(streams.read_weather_city_table(spark, out))
     assert got == duck.spark_rows(Q.weather_enrichment(spark, d))
+
+
+def test_detail_capacity_across_a_restart(spark):
+    """Details in five batches with a stop in between, the first ones repeated, and made-up
+    details of one time whose bodies differ, the greatest in the middle."""
+    landed = Landed(spark, data_dir(FOLDER))
+    landing, files = _land_in_pieces(landed.path("detail_payloads"), 4, repeat_first=True)
+    table = pq.read_table(files[0])
+    last = max(r["fetched_at"] for f in files for r in pq.read_table(f).to_pylist())
+    for k, slots in enumerate((3, 9, 4)):
+        body = '{"network": {"stations": [{"empty_slots": %d}]}}' % slots
+        row = {"network_id": "tied", "fetched_at": last, "body": body}
+        pq.write_table(pa.concat_tables([pq.read_table(files[k]), pa.Table.from_pylist([row], table.schema)]), files[k] + "x")
+        files[k] += "x"
+    out = new_work_dir(spark, "details_restart")
+    for part in (files[:2], files[2:]):
+        _arrive(landing, part)
+        frame = streams.landing_stream(spark, landing, schemas.DETAIL_PAYLOADS, max_files_per_trigger=1)
+        rows = spark.read.schema(schemas.DETAIL_PAYLOADS).parquet(landing)
+        streams.start_detail_capacity(frame, rows, out, f"{out}/_checkpoint").awaitTermination()
+    got = streams.read_detail_capacity(spark, out)
+    assert [r.capacity for r in got.where("network_id = 'tied'").collect()] == [9]
+    assert duck.spark_rows(got) == duck.spark_rows(bikes.detail_capacity(bikes.latest_details(rows)))
+
+
+def test_batch_log_keeps_few_folders(spark):
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    log = BatchLog(spark, new_work_dir(spark, "log"), "k int, n bigint", merge, fan_in=2)
+    assert log.read().count() == 0
+    for batch in [*range(7), 6, 7, 7, 8]:
+        log.write(batch, spark.createDataFrame([(1, 10**batch), (batch, 0)], "k int, n bigint"))
+        assert {r.k: r.n for r in log.read(before=batch).collect()}.get(1, 0) == int("0" + "1" * batch)
+    assert {r.k: r.n for r in log.read().collect()}[1] == 111_111_111
+    assert [p.rsplit("/", 2)[1:] for p in log.folders()] == [["level=3", "from=000000000"], ["level=0", "from=000000008"]]
+    assert len(log.folders(before=7)) == 3
+    with pytest.raises(FileNotFoundError):
+        log.folders(before=12)
+
+
+def test_only_days_of_the_batch_are_looked_up(spark):
+    days = [date(2026, 5, 1), date(2026, 5, 2), date(2026, 7, 9)]
+    log = streams.reading_log(spark, new_work_dir(spark, "days"))
+    row = (days[0], 1.0, 2.0, None, "x", 3.0)
+    written = log.write(0, spark.createDataFrame([row], log.schema))
+    plan = written.where(streams._within(days))._jdf.queryExecution().executedPlan().toString()
+    assert "Or(And(GreaterThanOrEqual(day,2026-05-01),LessThanOrEqual(day,2026-05-02))" in plan
