@@ -7,11 +7,14 @@ generated code; nothing here runs Python per row.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placeflow.functions.payload import once
+
 # Characters that Python's str.isspace() treats as whitespace, written as a Java
 # regex character-class body. Stripping with exactly this set keeps the meaning
 # of "strip" equal to the one used when the pages were first scraped.
@@ -63,16 +66,18 @@ def _decode_token(t: Column) -> Column:
     named = F.try_element_at(names, F.substring(t, 2, 40))
     begun = F.regexp_extract(t, f"^&({'|'.join(_OPEN_NAMES)})", 1)
     rest = F.substring(t, F.length(begun) + 2, F.length(t))
-    dec = F.regexp_extract(t, r"^&#0*([0-9]+);?$", 1)
-    hexa = F.regexp_extract(t, r"^&#[xX]0*([0-9a-fA-F]+);?$", 1)
-    dec_cp = F.when(F.length(dec) > 7, F.lit(0x110000)).otherwise(dec.try_cast("bigint"))
-    hex_cp = F.when(F.length(hexa) > 6, F.lit(0x110000)).otherwise(
-        F.conv(hexa, 16, 10).try_cast("bigint")
-    )
+
+    def number(digits: str, most: int, read: Callable[[Column], Column]) -> Column:
+        found = once(
+            F.regexp_extract(t, digits, 1),
+            lambda d: F.when(F.length(d) > most, F.lit(0x110000)).otherwise(read(d).try_cast("bigint")),
+        )
+        return once(found, _code_point_text)
+
     return (
         F.when(~t.startswith("&"), t)
-        .when(F.length(dec) > 0, _code_point_text(dec_cp))
-        .when(F.length(hexa) > 0, _code_point_text(hex_cp))
+        .when(t.rlike("^&#[0-9]"), number("^&#0*([0-9]+)", 7, lambda d: d))
+        .when(t.rlike("^&#[xX]"), number("^&#[xX]0*([0-9a-fA-F]+)", 6, lambda d: F.conv(d, 16, 10)))
         .otherwise(F.coalesce(named, F.concat(F.try_element_at(names, begun), rest), t))
     )
 
