@@ -89,10 +89,10 @@ def run_states_extend(inputs: CityInputs, store: TableStore) -> DataFrame:
 
 
 def run_batch_load(
-    inputs: CityInputs, store: TableStore, size: int | None = loading.BATCH_SIZE
+    inputs: CityInputs, store: TableStore, size: int | None = loading.BATCH_SIZE, part: str | None = None
 ) -> DataFrame:
     """Append the next ``size`` records (all remaining ones when size is None)
-    to the city table. Returns the appended rows as written."""
+    to the city table, as a ``part`` of that name. Returns the appended rows."""
     states = store.read(STATES, schemas.STATES)
     cities = store.read(CITIES, schemas.CITIES)
     if size is None:
@@ -103,7 +103,7 @@ def run_batch_load(
     # table being appended to.
     rows = rows.select(*CITY_COLUMNS).checkpoint(eager=True)
     if not rows.isEmpty():
-        store.append(CITIES, rows, schemas.CITIES)
+        store.append(CITIES, rows, schemas.CITIES, part)
     return rows
 
 
@@ -116,20 +116,20 @@ def run_weather_enrichment(inputs: CityInputs, store: TableStore) -> DataFrame:
 
 
 def run_bike_enrichment(
-    inputs: CityInputs, store: TableStore, run_dir: str | None = None
+    inputs: CityInputs, store: TableStore, part: str | None = None
 ) -> DataFrame:
     """Choose the source, save a new snapshot when live, and write the updated
     city table as a new version. A run that is resumed saves no second snapshot."""
     previous = store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT)
     next_id = previous.agg(F.coalesce(F.max("snapshot_id"), F.lit(0)) + 1).first()[0]
-    due = run_dir is None or store.noted(run_dir, "snapshot", next_id) == next_id
+    due = part is None or not store.has_part(BIKE_SNAPSHOT, part)
     if inputs.bike_source == "live" and due:
         row = json_object_body(bike_snapshot_entries(inputs), "label", "capacity", "pos").select(
             F.lit(next_id).cast("bigint").alias("snapshot_id"),
             F.current_timestamp().alias("written_at"),
             "body",
         )
-        store.append(BIKE_SNAPSHOT, row, schemas.BIKE_SNAPSHOT)
+        store.append(BIKE_SNAPSHOT, row, schemas.BIKE_SNAPSHOT, part)
     cities = store.read(CITIES, schemas.CITIES)
     path = store.write(CITIES, bike_enrichment(cities, inputs))
     return store.spark.read.schema(schemas.CITIES).parquet(path)
@@ -170,21 +170,20 @@ def incremental_run(
     Returns the city table after the run.
     """
     run_dir, done = _open_run(store)
+    run = run_dir.rsplit("/", 1)[-1]
     inputs = landed_inputs.with_snapshots(store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT))
 
     def batch() -> None:
-        # The cursor is noted before rows are appended: if it has moved when a stopped
-        # run is resumed, the batch is already stored.
-        loaded = store.read(CITIES, schemas.CITIES).count()
-        if store.noted(run_dir, "cursor", loaded) == loaded:
-            run_batch_load(inputs, store, size)
+        # The batch is a part named after the run: either all of it is stored or nothing.
+        if not store.has_part(CITIES, run):
+            run_batch_load(inputs, store, size, run)
 
     steps = {
         "states": lambda: run_states_extend(inputs, store),
         "batch": batch,
         "weather": lambda: run_weather_enrichment(inputs, store),
-        "bikes": lambda: run_bike_enrichment(inputs, store, run_dir),
-        "report": lambda: run_state_report(store, f"reports/{run_dir.rsplit('/', 1)[-1]}"),
+        "bikes": lambda: run_bike_enrichment(inputs, store, run),
+        "report": lambda: run_state_report(store, f"reports/{run}"),
     }
     for stage in RUN_STAGES:
         if stage in done:

@@ -4,9 +4,12 @@ A table named ``cities`` lives under ``<root>/cities/v000001``, ``v000002``, ...
 Each write goes to a new version folder and never over the folder being read,
 so a job that reads version k and writes version k + 1 cannot lose its input,
 and a stopped job leaves the last committed version readable. A version counts
-once Spark's commit has written its ``_SUCCESS`` marker. A table may also start
-from a seed path outside the root (the tables a previous loader left), which is
-read but never written.
+once Spark's commit has written its ``_SUCCESS`` marker.
+
+Rows are appended as parts of a version, each in a folder beside it that counts once it has
+its marker too. A part that a stopped job left half-written is never read, and the same job
+writes over it when it runs again. A table may also start from a seed path outside the root
+(the tables a previous loader left), which is read but never written.
 """
 
 from __future__ import annotations
@@ -32,15 +35,6 @@ class TableStore:
         """Create an empty marker file."""
         self._fs.create(self._Path(path), True).close()
 
-    def noted(self, folder: str, name: str, value: int) -> int:
-        """The value noted under a name in a folder; ``value`` is noted if none is."""
-        prefix = f"_{name}_"
-        for entry in self.list_names(folder):
-            if entry.startswith(prefix):
-                return int(entry[len(prefix) :])
-        self.touch(f"{folder}/{prefix}{value}")
-        return value
-
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
@@ -59,12 +53,25 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
-    def current_path(self, name: str) -> str | None:
+    def parts(self, name: str, version: int) -> list[str]:
+        """Names of the parts appended to a version, in the order of their names."""
+        prefix = f"v{version:06d}+"
+        entries = [e for e in self.list_names(f"{self.root}/{name}") if e.startswith(prefix)]
+        return sorted(e[len(prefix) :] for e in entries if self.exists(f"{self.root}/{name}/{e}/_SUCCESS"))
+
+    def has_part(self, name: str, part: str) -> bool:
+        """Whether the current version holds a part of this name."""
+        versions = self.versions(name)
+        return bool(versions) and part in self.parts(name, versions[-1])
+
+    def current_paths(self, name: str) -> list[str]:
+        """The folders that hold the table now; none on a first run."""
         versions = self.versions(name)
         if versions:
-            return self.version_path(name, versions[-1])
+            path = self.version_path(name, versions[-1])
+            return [path, *[f"{path}+{part}" for part in self.parts(name, versions[-1])]]
         seed = self.seeds.get(name)
-        return seed if seed and self._seed_exists(seed) else None
+        return [seed] if seed and self._seed_exists(seed) else []
 
     def _seed_exists(self, path: str) -> bool:
         """Whether an earlier loader left this table; it may be on another file system."""
@@ -74,10 +81,10 @@ class TableStore:
 
     def read(self, name: str, schema: T.StructType | str) -> DataFrame:
         """The current version with a fixed schema; an empty table on a first run."""
-        path = self.current_path(name)
-        if path is None:
+        paths = self.current_paths(name)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def write(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version and return its path."""
@@ -86,12 +93,14 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
-    def append(self, name: str, rows: DataFrame, schema: T.StructType) -> str:
-        """Append rows to the current version. A seed is never written to, so the
-        first append after a seed writes a version holding seed and new rows."""
-        versions = self.versions(name)
-        if versions:
-            path = self.version_path(name, versions[-1])
-            rows.write.mode("append").parquet(path)
-            return path
-        return self.write(name, self.read(name, schema).unionByName(rows))
+    def append(self, name: str, rows: DataFrame, schema: T.StructType | str, part: str | None = None) -> str:
+        """Append rows to the current version as a part; ``part`` names it, and a part of
+        that name is replaced. A seed is never written to, so the first append after a seed
+        copies it."""
+        if not self.versions(name):
+            self.write(name, self.read(name, schema))
+        version = self.versions(name)[-1]
+        part = part or f"p{len(self.parts(name, version)) + 1:06d}"
+        path = f"{self.version_path(name, version)}+{part}"
+        rows.write.mode("overwrite").parquet(path)
+        return path

@@ -4,6 +4,7 @@ full reload, repeated runs until complete, and resuming a stopped run."""
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -109,3 +110,27 @@ def test_incremental_run_resumes_after_a_stop(spark, case, monkeypatch):
     monkeypatch.setattr(jobs, "run_bike_enrichment", real)
     # The batch was committed before the stop, so the resumed run does not load it again.
     _same(_rows(jobs.incremental_run(inputs, store)), exp)
+
+
+def test_incremental_run_after_a_stop_while_the_batch_is_stored(spark, monkeypatch):
+    """The batch's files are there in part when the run stops, or whole but not yet noted."""
+    d = data_dir("sf0.001")
+    inputs = CityInputs.from_landed(Landed(spark, d))
+    want = _rows(jobs.incremental_run(inputs, _store(spark, d, "unstopped")))
+    real = TableStore.append
+
+    def half(self, name, rows, schema, part=None):
+        path = real(self, name, rows.limit(3), schema, part)
+        os.unlink(f"{path.removeprefix('file:')}/_SUCCESS")
+        raise RuntimeError("stopped for the test")
+
+    def whole(self, name, rows, schema, part=None):
+        real(self, name, rows, schema, part)
+        raise RuntimeError("stopped for the test")
+
+    for stopped in (half, whole):
+        store = _store(spark, d, "stopped")
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(TableStore, "append", stopped)
+            jobs.incremental_run(inputs, store)
+        _same(_rows(jobs.incremental_run(inputs, store)), want)

@@ -80,5 +80,13 @@ def test_snapshot_with_text_after_it_gives_no_rows(spark):
 
 def test_absent_seed_is_an_empty_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"), {"t": str(tmp_path / "absent")})
-    assert store.current_path("t") is None
-    assert [store.noted(str(tmp_path), "n", v) for v in (3, 5)] == [3, 3]
+    assert store.current_paths("t") == [] and store.read("t", "n int").count() == 0
+
+
+def test_a_part_counts_once_it_is_complete(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    for numbers, part in (([1, 2], None), ([3], "run"), ([4, 5], "run")):
+        store.append("t", spark.createDataFrame([(n,) for n in numbers], "n int"), "n int", part)
+    assert sorted(r.n for r in store.read("t", "n int").collect()) == [1, 2, 4, 5] and store.has_part("t", "run")
+    (tmp_path / "store/t/v000001+run/_SUCCESS").unlink()
+    assert sorted(r.n for r in store.read("t", "n int").collect()) == [1, 2] and not store.has_part("t", "run")
