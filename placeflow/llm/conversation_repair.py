@@ -76,7 +76,7 @@ def conversation_chunks(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> Dat
                     if chunk is not None:
                         yield chunk
                     chunk = {"conv_id": conversation, "part": part, "chunk": number, "turns": [],
-                             "roles": [], "texts": [], "codes": b""}
+                             "roles": [], "texts": [], "codes": b""}
                     number, size, said = number + 1, 0, set()
                 role, text = row["role"], row["text"]
                 chunk["turns"].append(row["turn"])

@@ -36,20 +36,20 @@ SPACED = frozenset(("br", "td", "th", "img", "input"))
 ENDS_BEFORE = {
     "li": {"li"}, "tr": {"tr", "tbody", "tfoot"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
     "option": {"option"}, "title": BLOCKS, "p": BLOCKS,
-}
+}
 
 FIRM_BOILERPLATE, BOILERPLATE, UNKNOWN, CONTENT = -2, -1, 0, 1
 TAG_HINTS = {
     "nav": FIRM_BOILERPLATE, "aside": FIRM_BOILERPLATE, "footer": FIRM_BOILERPLATE,
     "menu": FIRM_BOILERPLATE, "search": FIRM_BOILERPLATE, "dialog": FIRM_BOILERPLATE,
     "header": BOILERPLATE, "form": BOILERPLATE, "article": CONTENT, "main": CONTENT,
-}
+}
 ROLE_HINTS = {
     "navigation": FIRM_BOILERPLATE, "complementary": FIRM_BOILERPLATE, "search": FIRM_BOILERPLATE,
     "contentinfo": FIRM_BOILERPLATE, "dialog": FIRM_BOILERPLATE, "alertdialog": FIRM_BOILERPLATE,
     "alert": FIRM_BOILERPLATE, "banner": BOILERPLATE, "form": BOILERPLATE,
     "main": CONTENT, "article": CONTENT,
-}
+}
 #: Words in class names and ids that mark boilerplate.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense alert banner breadcrumb breadcrumbs "

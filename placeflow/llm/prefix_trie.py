@@ -63,7 +63,7 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame) -> DataFrame:
                     yield {**here, "last": False}
                     node = blake2b(here["node"] + row["said"], digest_size=16).digest()
                     here = {"conv_id": conversation, "depth": here["depth"] + 1, "node": node,
-                            "parent": here["node"], "words": row["words"]}
+                            "parent": here["node"], "words": row["words"]}
             yield {**here, "last": True}
 
     in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "said")
@@ -199,7 +199,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
         (~F.col("last")).cast("bigint").alias("n_children"),
         one.alias("n_leaves"),
         none.alias("saved_tokens"),
-    )
+    )
 
     def under(rows: DataFrame, parent: str) -> DataFrame:
         return rows.select("node", "conv_id", "depth", F.expr(parent).alias("parent_conv_id"), *counts)
