@@ -50,7 +50,7 @@ def _code_point_text(cp: Column) -> Column:
     nothing = (
         cp.between(1, 8) | cp.between(14, 31) | cp.isin(11, 127) | cp.between(0xFDD0, 0xFDEF)
         | (cp.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
-    )
+    )
     char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
     return (
         F.when(~valid, F.lit("\ufffd"))

@@ -34,7 +34,7 @@ def as_of(events: DataFrame, readings: DataFrame, keys: list[str], at: str, valu
             F.lit(None).cast(readings.select(reading.alias("r")).schema["r"].dataType),
             F.struct("*"),
         )
-    )
+    )
     so_far = Window.partitionBy(*keys, "_span").orderBy("_at", "_last").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     spans = both.groupBy(*keys, "_span").agg(F.max("_reading").alias("_newest"))
@@ -134,7 +134,7 @@ def daily_state_history(
         "state", "day",
         (F.col("change") * F.col("n")).alias("weather"), (F.col("added") * F.col("n")).alias("n_weather"),
         zero.cast("bigint").alias("bikes"), zero.cast("bigint").alias("n_bikes"),
-    ).union(bikes.select("state", "day", zero.cast("double"), zero, "change", "added"))
+    ).union(bikes.select("state", "day", zero.cast("double"), zero, "change", "added"))
     days = readings.select(day).union(details.select(day)).agg(F.array_sort(F.collect_set("day"))).scalar()
     every = records.select("state").distinct().withColumn("day", F.explode(days))
     sums = ["weather", "n_weather", "bikes", "n_bikes"]

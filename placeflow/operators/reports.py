@@ -41,7 +41,7 @@ def report_history(checked: DataFrame) -> DataFrame:
     values = F.struct(
         "pos", part(2, "double").alias("avg_weather"), part(3, "double").alias("avg_bikes"),
         part(4, "bigint").alias("total_pop"),
-    )
+    )
     last = rows.groupBy("report_id", "written_at", part(1, "string").alias("state")).agg(F.max(values).alias("v"))
     in_order = Window.partitionBy("state").orderBy("written_at", "report_id")
     return last.select("report_id", "written_at", "state", "v.avg_weather", "v.avg_bikes", "v.total_pop").withColumn(

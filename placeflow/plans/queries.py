@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow import schemas
-from placeflow.operators import bikes, drift, history, places, records, refetch, reports, rollups, weather
+from placeflow.operators import bikes, drift, history, places, records, refetch, rollups, weather
 from placeflow.operators import loading as load_ops
 from placeflow.plans import delta, jobs
 from placeflow.plans.inputs import CityInputs

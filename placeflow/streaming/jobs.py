@@ -249,7 +249,7 @@ def _log_capacities(out_dir: str, landed: DataFrame, batch: DataFrame, batch_id:
     versions = rows.groupBy(*key).agg(
         F.min("digest").alias("a"), F.max("digest").alias("b"), F.max("known").alias("known"),
         F.max(F.struct("digest", "capacity", "valid")).alias("only"),
-    )
+    )
     number = F.lit(batch_id).cast("bigint").alias("batch")
     new = versions.where("a = b and not known").select(*key, number, "only.*")
     tied = versions.where("a != b").select(*key)

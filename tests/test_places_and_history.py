@@ -214,7 +214,7 @@ def test_readings_at_the_same_time_count_and_later_ones_do_not(spark, tables):
         spark.createDataFrame(events, "k string, at timestamp, hour int"),
         spark.createDataFrame(readings, "k string, at timestamp, v double"),
         ["k"], "at", "v",
-    ).collect()
+    ).collect()
     got = sorted((r.k or "", r.at is None, r.hour, r.reading and r.reading.v) for r in found)
     assert got == [("", False, 0, None), ("a", False, -1, None), ("a", False, 0, 1.0), ("a", False, 29, 1.0),
-                   ("a", False, 30, 2.0), ("a", False, 99, 3.0), ("a", True, 0, None), ("b", False, 0, None)]
+                   ("a", False, 30, 2.0), ("a", False, 99, 3.0), ("a", True, 0, None), ("b", False, 0, None)]

@@ -65,7 +65,7 @@ def test_repair_of_an_empty_table(spark):
 def test_stale_network_details(spark):
     valid, hour = '{"network": {"stations": []}}', timedelta(hours=1)
     details = [("new", DAY, valid), ("edge", DAY - 24 * hour, valid), ("edge", DAY - 24 * hour, valid), ("broken", DAY, "{"),
-               ("old", DAY - 25 * hour, valid), ("old", DAY, '{"network": {}}'), ("elsewhere", DAY, valid)]
+               ("old", DAY - 25 * hour, valid), ("old", DAY, '{"network": {}}'), ("elsewhere", DAY, valid)]
     rows = spark.createDataFrame(details, schemas.DETAIL_PAYLOADS)
     names = [(n, n.upper()) for n in ("new", "edge", "old", "broken", "none")]
     networks = spark.createDataFrame(names, "network_id string, label string")
@@ -90,7 +90,7 @@ def test_stale_network_details_of_whole_tables(spark):
 def test_lost_pages(spark):
     table = f'<table class="{CITY_TABLE_CLASS}">'
     rows = [(1, "a", 1, "x"), (2, "a", 2, table), (3, "a", 2, "<!-- " + table + " -->"), (4, "b", 1, table), (5, "b", 0, ""),
-            (6, "c", 1, ""), (7, "c", 2, "x"), (8, "d", 1, table)]
+            (6, "c", 1, ""), (7, "c", 2, "x"), (8, "d", 1, table)]
     pages = spark.createDataFrame([(i, u, DAY + timedelta(t), h) for i, u, t, h in rows], schemas.CITY_PAGES)
     records = spark.createDataFrame([(1,), (2,), (5,), (5,), (7,)], "page_id bigint")
     found = {(r.url, r.page_id, r.has_table, r.good_page_id) for r in lost_pages(pages, records).collect()}
@@ -153,7 +153,7 @@ def test_report_history(spark):
     assert {(r.report_id, r.state): (r[1], *tuple(r)[3:]) for r in found} == history and len(found) == 3
     assert {r.report_id: r.reason for r in checked.where("reason is not null").collect()} == refused == {
         7: "bad_line", 6: "cut_off", 30: "bad_header",
-    }
+    }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
