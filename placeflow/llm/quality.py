@@ -110,8 +110,8 @@ def usual_ranges(counts: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
     Quantile sketches are built where the rows are and merged, so that a source
     with most of the rows costs no more than others. Groups of fewer than
-    ``min_group`` documents take the limits of their language, whose sketch is the
-    merger of those of its sources.
+    ``min_group`` documents take the limits of their language, and languages with
+    fewer those of all documents; their sketches are merged from those of the groups.
     """
     groups = saved(
         counts.groupBy("lang", "source").agg(
@@ -121,12 +121,18 @@ def usual_ranges(counts: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
         "quality-sketches",
     )
     languages = groups.groupBy(F.col("lang").alias("language")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES]
+        F.sum("n").alias("n_language"),
+        *[F.kll_merge_agg_double(m).alias(f"language_{m}") for m in MEASURES],
     )
-    both = groups.join(languages, F.col("lang").eqNullSafe(F.col("language")))
+    every = groups.agg(F.struct(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])).scalar()
+    both = groups.join(languages, F.col("lang").eqNullSafe(F.col("language"))).withColumn("every", every)
     limits = []
     for name, (_, _, least) in MEASURES.items():
-        sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"all_{name}"))
+        sketch = (
+            F.when(F.col("n") >= min_group, F.col(name))
+            .when(F.col("n_language") >= min_group, F.col(f"language_{name}"))
+            .otherwise(F.col(f"every.{name}"))
+        )
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         spread = SPREADS * F.greatest(high - low, F.lit(least))
         limits += [(low - spread).alias(f"{name}_min"), (high + spread).alias(f"{name}_max")]
@@ -138,7 +144,8 @@ def judged(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
     A document fails at once if it has fewer than 50 words or if more than half of
     them repeat. Others are kept unless a measure lies outside the usual range of
-    their language and source. A null text has no words and fails; null languages
+    their language and source, or of a larger group where that one has fewer than
+    ``min_group`` documents. A null text has no words and fails; null languages
     and sources form groups of their own; repeated rows are judged each on its own;
     an empty table gives no rows.
     """

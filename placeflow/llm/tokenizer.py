@@ -32,8 +32,10 @@ SPLIT_PATTERN = (
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 
-#: Where every encoding of a text that holds both neighbours has a boundary.
-STABLE = re.compile(r"(?<=[^\W_])(?=[\s.,;:!?])")
+#: Where every encoding of a text that holds both neighbours has a boundary. The
+#: punctuation is that of Latin, Chinese, Japanese, Hindi and Arabic texts; none of it
+#: occurs in contractions or special tokens.
+STABLE = re.compile(r"(?<=[^\W_])(?=[\s.,;:!?。、，．；：！？「」『』（）《》・।،؛؟])")
 #: Runs on which a merge loop or a look-ahead takes more than linear time.
 UNBROKEN = re.compile(r"[^\W_]{5000}|\s{5000}|[^\w\s]{5000}|_{5000}")
 
@@ -106,7 +108,11 @@ class ByteEncoder:
             overlap = self.overlap_chars
             while True:
                 begin = max(start, end - overlap)
-                stop = min(len(text), end + self.chunk_chars)
+                if begin > start and not STABLE.search(text, begin + 1, end):
+                    overlap *= 2
+                    self.widened += 1
+                    continue
+                stop = min(len(text), end + max(self.chunk_chars, end - begin))
                 right = self._encode(text[begin:stop])
                 cut = None if begin == start else self._splice(text, begin, end, left, right)
                 if cut is not None or begin == start:

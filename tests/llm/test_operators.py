@@ -58,6 +58,19 @@ def test_chunks_give_the_ids_of_the_whole_text():
     assert chunked.widened
 
 
+@needs_vocabulary
+def test_long_texts_without_latin_punctuation_are_spliced():
+    from tokenizers import Tokenizer
+
+    # Made-up runs of Chinese characters, with and without full stops.
+    signs = "".join(map(chr, np.random.default_rng(2).integers(0x4E00, 0x5500, 200_000)))
+    whole = Tokenizer.from_file(vocabulary_path())
+    for text, widens in [("。".join(signs[k : k + 40] for k in range(0, len(signs), 40)), False), (signs, True)]:
+        encoder = ByteEncoder(vocabulary_path())
+        assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert (encoder.widened > 0) == widens
+
+
 @needs_vocabulary
 def test_token_counts_and_packing_round_trip(docs):
     encode = ByteEncoder(vocabulary_path()).encode
@@ -98,6 +111,19 @@ def test_quality_counts(docs):
     assert quality.text_measures(b"a b c x a b c\n\nq\nq")[3:5] == (1, 6)
 
 
+def test_quality_limits_follow_the_group_that_is_large_enough(spark):
+    # Made-up texts: plain ones, and ones full of signs in a language with few documents
+    # and in one where most texts are like that.
+    plain = " ".join(f"word{k}" for k in range(80))
+    signs = " ".join(f"w{k}##" for k in range(80))
+    rows = [(k, f"{plain} {k}", "en", f"s{k % 2}") for k in range(60)]
+    rows += [(100 + k, f"{signs} {k}", "xx", "s0") for k in range(3)]
+    rows += [(200 + k, f"{signs} {k}", "code", f"s{k}") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.judged(docs, min_group=10).where("kept").collect()}
+    assert kept == {*range(60), *range(200, 212)}
+
+
 def test_near_duplicates_and_chains(spark, docs):
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert [found[k].component_id for k in (1, 2, 3, 4, 5, 7)] == [1, 1, 1, 4, 5, 7]
