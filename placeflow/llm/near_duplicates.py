@@ -3,9 +3,11 @@
 Documents with equal sets are one from the start. The least values of many universal
 hash functions make up a signature; documents that agree on a band of it meet at one
 member of their bucket, and links whose signatures are too far apart are dropped.
-What hangs together then is a family. Inside each family the full sets are compared,
-so that every link is exact and none inside it is missed. Large families are split
-into blocks, and each pair of blocks is compared in a task of its own.
+What hangs together then is a family. Large families are first split by their rare
+shingles, which keeps similar documents together and parts those that only share a
+template. Inside each family the full sets are compared, so that every link is exact
+and none inside it is missed. Families that are still large are cut into blocks, and
+each pair of blocks is compared in a task of its own.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ MEETING_SHARE = 0.4
 BLOCK = 2048
 #: Bits that tell most documents outside all families from their members.
 FILTER_BITS = 2**24
+#: Counters that tell rare shingles from frequent ones, shared by many shingles each.
+RARITY_BINS = 2**18
 
 
 def bands_for(percent: int) -> int:
@@ -228,6 +232,83 @@ def likely_members(docs: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
+def _add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the text, with the packed hashes of its shingles."""
+    hashes = _WordHashes()
+    for batch in slices(batches):
+        sets = [shingles(t, hashes).tobytes() for t in raw_texts(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-1], pa.array(sets, pa.binary())], [*batch.schema.names[:-1], "shingles"]
+        )
+
+
+def rarest(ids: np.ndarray, often: np.ndarray, percent: int) -> np.ndarray:
+    """So many of the rarest of a set's sorted shingles that any set with ``percent`` of the
+    union in common has one of them among its own rarest.
+
+    A similar set shares at least ``percent`` of this one, so it can lack all but the last of
+    these. That holds for every order that is the same for all sets, however rough ``often`` is.
+    """
+    kept = len(ids) - -(-percent * len(ids) // 100) + 1
+    return ids[np.argsort(often[ids % np.uint64(len(often))], kind="stable")[:kept]]
+
+
+def split_by_rare_shingles(
+    docs: DataFrame, families: DataFrame, percent: int, block: int
+) -> DataFrame:
+    """The families (node, component), with those of more than ``block`` members split
+    into smaller ones. Similar documents stay together; members that can have no similar
+    one are left out."""
+    sizes = families.groupBy(F.col("component").alias("family")).agg(F.count("*").alias("n"))
+    large = sizes.where(F.col("n") > block).select("family")
+    members = saved(families.join(large, F.col("component") == F.col("family")), "large-families")
+    if members.isEmpty():
+        return families
+    sets = saved(
+        likely_members(docs, members)
+        .join(members, F.col("doc_id") == F.col("node"))
+        .select("doc_id", "family", "text")
+        .mapInArrow(_add_shingles, "doc_id bigint, family bigint, shingles binary"),
+        "large-family-shingles",
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_BINS, np.int64)
+        for batch in slices(batches):
+            ids = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            total += np.bincount((ids % np.uint64(RARITY_BINS)).astype(np.int64), minlength=RARITY_BINS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
+
+    counts = sets.select("shingles").mapInArrow(count, "bin bigint, n bigint")
+    table = counts.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(RARITY_BINS, np.int64)
+    often[table.column("bin").to_numpy()] = table.column("n").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(often)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            family = mix64(batch.column("family").to_numpy().view(np.uint64))
+            rare = [
+                mix64(rarest(np.frombuffer(x, np.uint64), shared.value, percent) ^ f).view(np.int64)
+                for x, f in zip(batch.column("shingles").to_pylist(), family, strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "rare"]
+            )
+
+    rare = saved(sets.mapInArrow(select, "doc_id bigint, rare array<bigint>"), "rare-shingles")
+    rows = rare.select("doc_id", F.explode("rare").alias("shingle"))
+    least = rows.groupBy(F.col("shingle").alias("of")).agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("last")
+    )
+    links = rows.join(least.where("a < last"), F.col("shingle") == F.col("of")).select(
+        "a", F.col("doc_id").alias("b")
+    )
+    others = families.join(large, F.col("component") == F.col("family"), "left_anti")
+    return saved(others.unionByName(connected_components(links)), "families")
+
+
 def family_links(docs: DataFrame, families: DataFrame, percent: int, block: int) -> DataFrame:
     """Exact links between the members (node, component) of each family."""
     sizes = families.groupBy(F.col("component").alias("family")).agg(F.count("*").alias("n"))
@@ -244,21 +325,12 @@ def family_links(docs: DataFrame, families: DataFrame, percent: int, block: int)
         )
     )
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
-        for batch in slices(batches):
-            sets = [shingles(t, hashes).tobytes() for t in raw_texts(batch.column("text"))]
-            kept = batch.select(["doc_id", "family", "blocks", "block"])
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(sets, pa.binary())], [*kept.schema.names, "shingles"]
-            )
-
     rows = (
         likely_members(docs, families)
         .join(members, F.col("doc_id") == F.col("member"))
         .select("doc_id", "family", "blocks", "block", "text")
         .mapInArrow(
-            cut, "doc_id bigint, family bigint, blocks int, block int, shingles binary"
+            _add_shingles, "doc_id bigint, family bigint, blocks int, block int, shingles binary"
         )
     )
     # Each pair of blocks of a large family is a cell; small families share cells.
@@ -317,7 +389,9 @@ def near_duplicates(
     ).dropDuplicates(["doc_id"])
     firsts = saved(firsts.select("doc_id", "bands", "signature"), "distinct-sets")
     families = saved(connected_components(meeting_links(firsts)), "families")
-    links = family_links(docs.where("doc_id is not null"), families, percent, block)
+    named = docs.where("doc_id is not null")
+    families = split_by_rare_shingles(named, families, percent, block)
+    links = family_links(named, families, percent, block)
     components = connected_components(links)
     roots = classes.join(components, F.col("first") == F.col("node"), "left").select(
         *[F.col(c).alias(f"of_{c}") for c in sets],

@@ -136,6 +136,44 @@ def test_near_duplicates_and_chains(spark, docs):
     assert {r.component_id for r in links.collect()} == {0}
 
 
+def test_near_duplicates_against_all_pairs(spark):
+    # Made-up documents that fill one template, some of them near copies of others.
+    draw = np.random.default_rng(11)
+    template = [f"t{k}" for k in range(90)]
+    texts: list[list[str]] = []
+    for k in range(300):
+        if k % 3 == 0 or not texts:
+            texts.append(template + [f"own{k}x{j}" for j in range(45)])
+        else:
+            text = list(texts[draw.integers(len(texts))])
+            for at in draw.integers(0, len(text), draw.integers(0, 5)):
+                text[at] = f"new{k}x{at}"
+            texts.append(text)
+    sets = [{tuple(t[j : j + 5]) for j in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(one & sets[j]) >= 85 * len(one | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(
+        [(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string"
+    )
+    for block in (2048, 20):
+        found = near_duplicates.near_duplicates(docs, block=block).collect()
+        assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_documents_of_one_template_are_parted(spark):
+    # Made-up documents: two thirds are the same, none is similar enough to another.
+    template = " ".join(f"t{k}" for k in range(90))
+    rows = [(k, template + "".join(f" own{k}x{j}" for j in range(45))) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    family = spark.range(200).selectExpr("id as node", "0L as component")
+    assert near_duplicates.split_by_rare_shingles(docs, family, 85, 50).count() == 0
+    assert near_duplicates.split_by_rare_shingles(docs, family, 85, 200).count() == 200
+
+
 def test_pipeline_drops_copies_from_four_fifths_on(spark):
     words = [f"w{k}" for k in range(220)]
     # 176 of 216 shingles in common.
