@@ -74,11 +74,12 @@ BUCKET_BYTES = 24 * 2**20
 
 
 def bucketed(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, int]:
-    """Documents with a bucket number from the hash of their id, and how many
-    buckets there are: as many as keep each near ``bucket_bytes`` of text."""
+    """Documents with a bucket number from the hash of their id and text, and how many
+    buckets there are: as many as keep each near ``bucket_bytes`` of text. The text is
+    hashed too, as many rows may have no id or the same one."""
     total = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     count = max(1, -(-total // bucket_bytes))
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     return docs.withColumn(BUCKET, bucket), int(count)
 
 

@@ -147,7 +147,7 @@ def mix_copies(
         "whole bigint, chance double, turn bigint, cell bigint"
     )
     flown = saved(
-        units.join(F.broadcast(targets.withColumnRenamed("source", "of")), same)
+        units.join(targets.withColumnRenamed("source", "of"), same)
         .withColumn("rate", F.round(rate, 12))
         .select(
             "doc_id",
