@@ -7,7 +7,7 @@ full reload uses the rank itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.schemas import CITY_COLUMNS
@@ -49,12 +49,10 @@ def next_batch(ranked: DataFrame, cities: DataFrame, size: int = BATCH_SIZE) ->
     )
 
 
-def batch_after(ranked: DataFrame, n: int, max_id: int, size: int = BATCH_SIZE) -> DataFrame:
-    """As ``next_batch``, for a cursor that is known, without reading the stored table."""
-    return ranked.where((F.col("rank") > n) & (F.col("rank") <= n + size)).select(
-        "rank", "city", "state", "pop", "lat", "lon",
-        F.lit(n).cast("bigint").alias("_n"), F.lit(max_id).cast("bigint").alias("_max_id"),
-    )
+def batch_number(max_id: int, size: int = BATCH_SIZE) -> Column:
+    """The batch, counted from 1, that brings a new row when ``size`` records are loaded at a
+    time and ``max_id`` is the largest id before the first of them."""
+    return (F.floor((F.col("id") - F.lit(max_id + 1)) / F.lit(size)) + 1).cast("bigint")
 
 
 def resolve_state_ids(records: DataFrame, states: DataFrame) -> DataFrame:

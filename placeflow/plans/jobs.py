@@ -209,12 +209,11 @@ def load_until_complete(
 
     The measures do not change between runs, so they are materialised once.
     An update by name sets each row from its own city name alone, so a row
-    updated by one run keeps its values in every later run: the first run
-    updates the whole table and commits it as a new version, and each later
-    run only updates its new batch before appending it, and moves the load cursor
-    on by the rows it added. A run then costs the size of its batch, not of the
-    table, and every committed version equals the table that re-applying both
-    updates to all rows would give.
+    updated by one run keeps its values in every later run. The first run
+    updates the whole table and commits it as a new version. The rows that the later
+    runs add are then worked out and written together, and each run commits its own
+    batch of them before the next one starts. Every committed state equals the table
+    that re-applying both updates to all rows would give, and a run costs no Spark job.
     """
     inputs = landed_inputs.with_snapshots(store.read(BIKE_SNAPSHOT, schemas.BIKE_SNAPSHOT))
     weather_m = inputs.weather_measures().checkpoint(eager=True)
@@ -229,19 +228,17 @@ def load_until_complete(
     states = run_states_extend(inputs, store)
     run_batch_load(inputs, store, size)
     store.write(CITIES, update(store.read(CITIES, schemas.CITIES)))
-    cursor = F.count(F.lit(1)), F.coalesce(F.max("id"), F.lit(0))
-    n, max_id = store.read(CITIES, schemas.CITIES).agg(*cursor).first()
-    runs = 1
-    while max_runs is None or runs < max_runs:
-        runs += 1
-        batch = loading.batch_after(inputs.ranked, n, max_id, size)
-        rows = update(loading.new_city_rows(batch, states)).select(*CITY_COLUMNS)
-        rows = rows.checkpoint(eager=True)
-        added, last_id = rows.agg(*cursor).first()
-        if not added:
-            break
-        store.append(CITIES, rows, schemas.CITIES)
-        n, max_id = n + added, max(max_id, last_id)
+    cities = store.read(CITIES, schemas.CITIES)
+    max_id = cities.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    rows = update(loading.remaining_city_rows(inputs.ranked, cities, states))
+    batches = rows.withColumn("batch", loading.batch_number(max_id, size))
+    if max_runs is not None:
+        batches = batches.where(F.col("batch") < max_runs)
+    staged = store.stage(CITIES, batches)
+    last = store.spark.read.parquet(staged).agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    # The run after the last batch would load no row.
+    for batch in range(1, last + 1):
+        store.commit_batch(staged, batch)
     run_state_report(store, "report")
     return store.read(CITIES, schemas.CITIES)
 

@@ -8,15 +8,19 @@ once Spark's commit has written its ``_SUCCESS`` marker.
 
 Rows are appended as parts of a version, each in a folder beside it that counts once it has
 its marker too. A part that a stopped job left half-written is never read, and the same job
-writes over it when it runs again. A table may also start from a seed path outside the root
+writes over it when it runs again. Many small batches can be staged in one write instead, and
+are then committed one by one, each by renaming a marker. A table may also start from a seed path outside the root
 (the tables a previous loader left), which is read but never written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMITTED = "_committed-"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
@@ -65,7 +69,7 @@ class TableStore:
         return bool(versions) and part in self.parts(name, versions[-1])
 
     def current_paths(self, name: str) -> list[str]:
-        """The folders that hold the table now; none on a first run."""
+        """The folders whose rows are all in the table now; none on a first run."""
         versions = self.versions(name)
         if versions:
             path = self.version_path(name, versions[-1])
@@ -84,7 +88,12 @@ class TableStore:
         paths = self.current_paths(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        with_batch = T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])
+        for path, last in self.staged(name):
+            batches = self.spark.read.schema(with_batch).parquet(path)
+            rows = rows.union(batches.where(F.col("batch") <= last).drop("batch"))
+        return rows
 
     def write(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version and return its path."""
@@ -104,3 +113,34 @@ class TableStore:
         path = f"{self.version_path(name, version)}+{part}"
         rows.write.mode("overwrite").parquet(path)
         return path
+
+    # -- staged batches --------------------------------------------------------
+    def staged(self, name: str) -> list[tuple[str, int]]:
+        """Folders of batches staged for the current version, each with the number of its
+        last committed batch."""
+        versions = self.versions(name)
+        if not versions:
+            return []
+        path = self.version_path(name, versions[-1])
+        prefix = f"{path.rsplit('/', 1)[-1]}-staged"
+        found = []
+        for entry in sorted(e for e in self.list_names(f"{self.root}/{name}") if e.startswith(prefix)):
+            folder = f"{self.root}/{name}/{entry}"
+            marks = [m for m in self.list_names(folder) if m.startswith(COMMITTED)]
+            found += [(folder, int(m[len(COMMITTED) :])) for m in marks]
+        return found
+
+    def stage(self, name: str, batches: DataFrame) -> str:
+        """Write rows beside the current version and return their path. ``batches`` has the
+        table's columns and ``batch``, a bigint counted from 1. A batch is in the table once
+        ``commit_batch`` has added it, and not before."""
+        path = f"{self.version_path(name, self.versions(name)[-1])}-staged{len(self.staged(name)) + 1:06d}"
+        batches.write.mode("overwrite").parquet(path)
+        self.touch(f"{path}/{COMMITTED}0")
+        return path
+
+    def commit_batch(self, path: str, batch: int) -> None:
+        """Add the next batch staged at ``path`` to the table."""
+        before, after = (self._Path(f"{path}/{COMMITTED}{n}") for n in (batch - 1, batch))
+        if not self._fs.rename(before, after):
+            raise RuntimeError(f"batch {batch} does not follow the last committed one of {path}")

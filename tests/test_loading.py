@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from placeflow import schemas
 from placeflow.plans import jobs
 from placeflow.plans import queries as Q
 from placeflow.plans.inputs import CityInputs
@@ -134,3 +135,44 @@ def test_incremental_run_after_a_stop_while_the_batch_is_stored(spark, monkeypat
             m.setattr(TableStore, "append", stopped)
             jobs.incremental_run(inputs, store)
         _same(_rows(jobs.incremental_run(inputs, store)), want)
+
+
+def _jobs_of(spark, group: str, work) -> int:
+    spark.sparkContext.setJobGroup(group, group)
+    work()
+    spark.sparkContext.setJobGroup("tests", "tests")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_more_runs_take_no_more_spark_jobs(spark):
+    d = data_dir("sf0.001")
+    few, many = (
+        _jobs_of(
+            spark,
+            f"runs-of-{size}",
+            lambda size=size: jobs.load_until_complete(
+                CityInputs.from_landed(Landed(spark, d)), _store(spark, d, "jobs_test"), size=size
+            ),
+        )
+        for size in (50, 2)
+    )
+    assert 0 < many <= few + 10
+
+
+def test_a_stopped_load_keeps_its_committed_runs(spark, monkeypatch):
+    d = data_dir("sf0.001")
+    want = _rows(jobs.load_until_complete(CityInputs.from_landed(Landed(spark, d)), _store(spark, d, "whole"), size=5))
+    store, real = _store(spark, d, "stopped_load"), TableStore.commit_batch
+    before = store.read(jobs.CITIES, schemas.CITIES).count()
+
+    def stop(self, path, batch):
+        if batch == 3:
+            raise RuntimeError("stopped for the test")
+        real(self, path, batch)
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(TableStore, "commit_batch", stop)
+        jobs.load_until_complete(CityInputs.from_landed(Landed(spark, d)), store, size=5)
+    # The first run and two staged batches.
+    _same(_rows(store.read(jobs.CITIES, schemas.CITIES)), dict(sorted(want.items())[: before + 15]))
+    _same(_rows(jobs.load_until_complete(CityInputs.from_landed(Landed(spark, d)), store, size=5)), want)
