@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from placeflow import schemas
 from placeflow.operators import loading, rollups
-from placeflow.operators.ordering import add_positions
 from placeflow.operators.records import rejects_from
 from placeflow.operators.repair import repaired_cities, unlisted_cities
 from placeflow.operators.reports import checked_reports
@@ -53,14 +52,12 @@ def bike_enrichment_name_state(cities: DataFrame, states: DataFrame, inputs: Cit
 
 def weather_snapshot_entries(inputs: CityInputs) -> DataFrame:
     """(pos, label, temp_f): every listed city with a reading, in listing order."""
-    ranked = add_positions(inputs.weather_labels, ["page_id", "row_pos"], "_rank")
-    return ranked.select((F.col("_rank") - 1).alias("pos"), "label", "temp_f")
+    return inputs.weather_positions.select((F.col("_rank") - 1).alias("pos"), "label", "temp_f")
 
 
 def bike_snapshot_entries(inputs: CityInputs) -> DataFrame:
     """(pos, label, capacity): the live capacity per label in catalog order."""
-    ranked = add_positions(inputs.label_capacity, ["first_payload_id", "first_pos"], "_rank")
-    return ranked.select((F.col("_rank") - 1).alias("pos"), "label", "capacity")
+    return inputs.label_positions.select((F.col("_rank") - 1).alias("pos"), "label", "capacity")
 
 
 def summary_of(cities: DataFrame, states: DataFrame) -> DataFrame:

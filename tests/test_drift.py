@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import datetime
 
-from placeflow.operators import drift
+from placeflow.operators import bikes, drift, weather
+from placeflow.plans import inputs
 from placeflow.plans import queries as Q
 from placeflow.session import new_work_dir
 from tests import model
@@ -70,3 +71,27 @@ def test_scheduled_runs_continue(spark):
         rows = Q.scheduled_runs(spark, d, runs=2, size=5, store_dir=store).collect()
         assert {r.id: r.city for r in rows} == {k: want[k] for k in want if k <= 10 * call}
         assert len(rows) == min(10 * call, len(want))
+
+
+def test_later_runs_do_not_repeat_the_first_ones_work(spark, monkeypatch):
+    """What depends on landed tables alone is derived once, however many runs follow."""
+    calls = {"weather_by_label": 0, "label_capacity": 0, "network_capacity": 0, "parsed_catalog": 0}
+
+    def counted(module, name):
+        real = getattr(module, name)
+
+        def call(*args, **kwargs):
+            calls[name] += 1
+            return real(*args, **kwargs)
+
+        monkeypatch.setattr(module, name, call)
+
+    counted(weather, "weather_by_label")
+    for name in ("label_capacity", "network_capacity", "parsed_catalog"):
+        counted(bikes, name)
+    ranked = []
+    real = inputs.add_positions
+    monkeypatch.setattr(inputs, "add_positions", lambda *a: ranked.append(a[1]) or real(*a))
+    Q.scheduled_runs(spark, data_dir("sf0.001"), runs=2, size=5)
+    assert max(calls.values()) <= 2 and calls["weather_by_label"] == calls["label_capacity"] == 1
+    assert len(ranked) == 2
