@@ -53,22 +53,27 @@ def held_out() -> Column:
 
 
 class _Words(dict):
-    """Word to hash, each computed once."""
+    """Words numbered in the order in which they are first asked for."""
 
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
+    def __missing__(self, word: bytes | None) -> int:
+        number = self[word] = len(self)
+        return number
 
 
-def _hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Token hashes of all texts, one after another, and the length of each."""
-    words = _Words()
+def _numbered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words of all texts, the number among these of each token, one
+    text after another, and the length of each text. What depends on the word alone is
+    then worked out once for each distinct word."""
+    words = _Words({None: 0})
     parts = []
     for text in raw_texts(table.column("text").combine_chunks()):
         split = text.lower().split()
-        ids = np.fromiter(map(words.__getitem__, split), np.uint64, len(split))
-        parts.append(np.append(ids, np.uint64(END)))
-    return np.concatenate(parts), np.array([len(x) for x in parts])
+        split.append(None)
+        parts.append(np.fromiter(map(words.__getitem__, split), np.int32, len(split)))
+    del words[None]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    lengths = np.array([len(x) for x in parts])
+    return np.append(np.uint64(END), hashes), np.concatenate(parts), lengths
 
 
 def band(counts: np.ndarray) -> np.ndarray:
@@ -81,10 +86,9 @@ def counted_words(rows: DataFrame, shards: int) -> DataFrame:
     and, in rows with bucket -1, the count of each distinct word once."""
 
     def ask(table: pa.Table) -> pa.Table:
-        hashes, lengths = _hashes(table)
+        distinct, numbers, lengths = _numbered(table)
         learned = np.repeat(~table.column("held_out").to_numpy(), lengths)
-        distinct, at = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(at, learned, minlength=len(distinct)).astype(np.uint32)
+        counts = np.bincount(numbers[learned], minlength=len(distinct)).astype(np.uint32)
         return packets(table.column(BUCKET)[0].as_py(), distinct, counts, shards)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -193,10 +197,10 @@ def encoded(rows: DataFrame, counted: DataFrame, words: Vocabulary) -> DataFrame
         known = np.concatenate(unpack(answers.column("hashes"), "<u8"))
         totals = np.concatenate(unpack(answers.column("counts"), "<u8"))
         order = np.argsort(known)
-        hashes, lengths = _hashes(table)
+        hashes, numbers, lengths = _numbered(table)
         counts = totals[order][np.searchsorted(known[order], hashes)].astype(np.int64)
         starts = np.cumsum(lengths) - lengths
-        tokens = vocab.encode(hashes, counts)
+        tokens = vocab.encode(hashes, counts)  # as all that follows, one for each distinct word
         rare = (tokens >= vocab.size) & (counts > 0)
         inside = np.where(rare, np.log10(np.maximum(counts, 1) / vocab.band_total[band(counts)]), 0)
         base = np.log10(counts + ADDED) - smoothed
@@ -207,13 +211,13 @@ def encoded(rows: DataFrame, counted: DataFrame, words: Vocabulary) -> DataFrame
             table.column("doc_id"),
             table.column("held_out"),
             lengths,
-            np.add.reduceat((counts > 0).astype(np.int64), starts),
-            np.add.reduceat(base, starts),
-            np.add.reduceat(inside, starts),
-            [x.astype("<u2").tobytes() for x in np.split(tokens, cuts)],
+            np.add.reduceat((counts > 0).astype(np.int64)[numbers], starts),
+            np.add.reduceat(base[numbers], starts),
+            np.add.reduceat(inside[numbers], starts),
+            [x.tobytes() for x in np.split(tokens.astype("<u2")[numbers], cuts)],
             [
-                None if out else x.astype("<u2").tobytes()
-                for x, out in zip(np.split(lessons, cuts), held, strict=True)
+                None if out else x.tobytes()
+                for x, out in zip(np.split(lessons.astype("<u2")[numbers], cuts), held, strict=True)
             ],
             table.column(BUCKET),
         ]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ import numpy as np
 CLASS_WORDS = 64
 HIDDEN = 32
 NONE = -1
+NEVER = -1e9
 
 
 @dataclass
@@ -57,26 +59,21 @@ def lay_out(texts: list[np.ndarray], lanes: int) -> Lanes:
     return laid
 
 
-# These three work in place: most of the time goes into small arrays, where a new
-# array costs as much as the arithmetic.
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.exp(np.negative(x, out=x), out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
+# These work in place on arrays with a column per token: most of the time goes into small
+# arrays, where a new array, or a loop over many short rows, costs as much as the arithmetic.
+def _softmax(x: np.ndarray, scale: np.float32) -> np.ndarray:
+    """Chances in each column, times ``scale``."""
+    x -= x.max(axis=0)
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    x *= scale / x.sum(axis=0)
     return x
 
 
 def _log_chance(x: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log-probability of one target in each row under a softmax."""
-    x -= x.max(axis=1, keepdims=True)
-    own = x[np.arange(len(x)), target]
-    return own - np.log(np.exp(x, out=x).sum(axis=1))
+    """Log-probability of one target in each column under a softmax."""
+    x -= x.max(axis=0)
+    own = x[target, np.arange(len(target))]
+    return own - np.log(np.exp(x, out=x).sum(axis=0))
 
 
 class RecurrentModel:
@@ -97,14 +94,18 @@ class RecurrentModel:
         def small(*shape: int) -> np.ndarray:
             return (draw.standard_normal(shape) * 0.1).astype(np.float32)
 
+        # "input" has columns for the gates to keep and to reset and for new content; "state"
+        # for recalled content and both gates. The last column of the two output layers is
+        # added whatever the state is.
         self.p = {
             "input": small(len(frequency), 3 * hidden),
-            "state": small(hidden, 3 * hidden),
-            "class": small(hidden, len(totals)) * 0,
-            "class_bias": np.log(totals / totals.sum()).astype(np.float32),
-            "word": small(words, hidden) * 0,
-            "word_bias": share[:words].astype(np.float32),
+            "state": np.roll(small(hidden, 3 * hidden), hidden, axis=1),
+            "class": np.zeros((len(totals), hidden + 1), np.float32),
+            "word": np.zeros((self.word_classes * CLASS_WORDS, hidden + 1), np.float32),
         }
+        self.p["class"][:, -1] = np.log(totals / totals.sum())
+        self.p["word"][:, -1] = NEVER  # in places of the last class that no word takes
+        self.p["word"][:words, -1] = share[:words]
 
     def copy(self) -> RecurrentModel:
         """A model with parameters of its own."""
@@ -121,24 +122,73 @@ class RecurrentModel:
             self.p[name] = flat[at : at + x.size].reshape(x.shape).copy()
             at += x.size
 
-    def _step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        n = self.hidden
-        x, u = self.p["input"][token], state @ self.p["state"]
-        gates = _sigmoid(x[:, : 2 * n] + u[:, : 2 * n])
-        keep, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + reset * u[:, 2 * n :])
-        return new + keep * (state - new), keep, reset, new, u[:, 2 * n :]
-
-    def _by_class(self, target: np.ndarray) -> list[tuple[slice, np.ndarray]]:
-        """Of each class of words that occurs, its words and the places of its targets."""
-        classes = np.where(target < self.words, target // CLASS_WORDS, self.word_classes)
+    def _states(
+        self, token: np.ndarray, first: np.ndarray, state: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """States after each token of a window, and what led to them: the states before,
+        the new content and the part of it that the reset gate lets through, and the gates
+        to keep and to reset.
+
+        All are laid out as (step, unit, lane), so that a gate is one piece of memory.
+        """
+        n, (steps, lanes) = self.hidden, token.shape
+        # Gates are 1 / (1 + exp(-x)), and tanh(x) is 2 / (1 + exp(-2 * x)) - 1, which is
+        # faster; the factors of x are applied once, to the parameters.
+        factor = np.repeat(np.float32([-1, -1, -2]), n)
+        # Holds what each token adds, until gates and new content take its place.
+        inner = np.ascontiguousarray((self.p["input"] * factor)[token].transpose(0, 2, 1))
+        weights = np.ascontiguousarray((self.p["state"] * np.roll(factor, n)).T)
+        states, old, recalled = np.empty((3, steps, n, lanes), np.float32)
+        u, begins = np.empty((3 * n, lanes), np.float32), first.any(axis=1)
+        for t in range(steps):
+            before, gates, new, after = old[t], inner[t, : 2 * n], inner[t, 2 * n :], states[t]
+            if begins[t]:
+                np.multiply(state, ~first[t], out=before)
+            else:
+                before[:] = state
+            np.matmul(weights, before, out=u)
+            gates += u[n:]
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            recalled[t] = u[:n]
+            new += np.multiply(gates[n:], u[:n], out=u[:n])
+            np.exp(new, out=new)
+            new += 1
+            np.divide(2, new, out=new)
+            new -= 1
+            np.subtract(before, new, out=after)
+            after *= gates[:n]
+            after += new
+            state = after
+        return states, old, inner[:, 2 * n :], recalled, inner[:, :n], inner[:, n : 2 * n]
+
+    def _by_class(
+        self, states: np.ndarray, tokens: np.ndarray, used: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """The used places of a window in order of their targets' classes, those targets, the
+        states there with a 1 behind each, and the words and places of each class."""
+        places = np.flatnonzero(used)
+        target = tokens.ravel()[places]
+        classes = self.class_of[target]
         order = np.argsort(classes.astype(np.int16), kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(self.word_classes + 1))
-        return [
-            (slice(c * CLASS_WORDS, min(self.words, (c + 1) * CLASS_WORDS)), order[a:b])
+        places, target = places[order], target[order]
+        h = np.ones((len(places), self.hidden + 1), np.float32)
+        h[:, :-1] = states.transpose(0, 2, 1).reshape(-1, self.hidden)[places]
+        cuts = np.searchsorted(classes[order], np.arange(self.word_classes + 1)).tolist()
+        groups = [
+            (slice(c * CLASS_WORDS, (c + 1) * CLASS_WORDS), slice(a, b))
             for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             if b > a
         ]
+        return places, target, h, groups
+
+    def _inside(self, h: np.ndarray, groups: list[tuple[slice, slice]]) -> np.ndarray:
+        """Scores of the words in each target's class, for the targets that are words."""
+        inside = np.empty((CLASS_WORDS, groups[-1][1].stop if groups else 0), np.float32)
+        for words, k in groups:
+            np.matmul(self.p["word"][words], h[k].T, out=inside[:, k])
+        return inside
 
     def log_likelihoods(
         self, texts: list[np.ndarray], start: int, lanes: int = 512, window: int = 32
@@ -154,28 +204,29 @@ class RecurrentModel:
         sizes = [len(x) for x in texts]
         lanes = min(lanes, -(-sum(sizes) // max(sizes)))
         laid = lay_out(texts, lanes)
-        state = np.zeros((laid.tokens.shape[1], self.hidden), np.float32)
-        before = np.full(laid.tokens.shape[1], start)
-        for at in range(0, len(laid.tokens), window):
-            tokens, places, first = laid.window(at, window)
-            state, before = state[: tokens.shape[1]], before[: tokens.shape[1]]
-            states = np.empty((*tokens.shape, self.hidden), np.float32)
-            for t in range(len(tokens)):
-                if first[t].any():
-                    state[first[t]] = 0
-                    before = np.where(first[t], start, before)
-                state = self._step(before, state)[0]
-                states[t], before = state, tokens[t]
-            used = places != NONE
-            text, target, h = places[used], tokens[used], states[used]
-            classes = h @ self.p["class"] + self.p["class_bias"]
-            found = _log_chance(classes, self.class_of[target])
-            for words, k in self._by_class(target):
-                inside = h[k] @ self.p["word"][words].T + self.p["word_bias"][words]
-                found[k] += _log_chance(inside, target[k] - words.start)
-            total += np.bincount(text, found, minlength=len(texts))
+        for tokens, places, before, first, state in self._windows(laid, start, window):
+            states = self._states(before, first, state)[0]
+            state[:, : tokens.shape[1]] = states[-1]
+            used, target, h, groups = self._by_class(states, tokens, places != NONE)
+            found = _log_chance(self.p["class"] @ h.T, self.class_of[target])
+            inside = self._inside(h, groups)
+            words = inside.shape[1]
+            found[:words] += _log_chance(inside, target[:words] % CLASS_WORDS)
+            total += np.bincount(places.ravel()[used], found, minlength=len(texts))
         return total
 
+    def _windows(self, laid: Lanes, start: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each window's tokens, texts, the token before each, beginnings, and the state
+        before the window, into which the caller writes the one after it."""
+        kept = np.zeros((self.hidden, laid.tokens.shape[1]), np.float32)
+        last = np.full((1, laid.tokens.shape[1]), start)
+        for at in range(0, len(laid.tokens), size):
+            tokens, places, first = laid.window(at, size)
+            lanes = tokens.shape[1]
+            before = np.concatenate([last[:, :lanes], tokens[:-1]])
+            last = tokens[-1:]
+            yield tokens, places, np.where(first, start, before), first, kept[:, :lanes]
+
     def train(
         self,
         texts: list[np.ndarray],
@@ -190,71 +241,73 @@ class RecurrentModel:
             return
         laid = lay_out(texts, lanes)
         past = {name: np.full_like(x, 1e-4) for name, x in self.p.items()}
-        state = np.zeros((laid.tokens.shape[1], self.hidden), np.float32)
-        before = np.full(laid.tokens.shape[1], start)
-        for at in range(0, len(laid.tokens), window):
-            tokens, places, first = laid.window(at, window)
-            state, before = state[: tokens.shape[1]], before[: tokens.shape[1]]
-            state, before, slopes = self._gradients(
-                tokens, places != NONE, first, state, before, start
-            )
-            for name, slope in slopes.items():
-                # Rows without a slope stay as they are.
-                rows = np.flatnonzero(slope.any(axis=1)) if slope.ndim == 2 else slice(None)
-                slope = np.clip(slope[rows], -1, 1)
-                past[name][rows] += slope * slope
-                self.p[name][rows] -= rate * slope / np.sqrt(past[name][rows])
-
-    def _gradients(self, tokens, used, first, state, before, start):
-        n, p = self.hidden, self.p
-        slopes = {name: np.zeros_like(x) for name, x in p.items()}
-        kept, states = [], np.empty((*tokens.shape, n), np.float32)
-        for t in range(len(tokens)):
-            state = np.where(first[t][:, None], np.float32(0), state)
-            token = np.where(first[t], start, before)
-            new_state, *inner = self._step(token, state)
-            kept.append((token, state, *inner))
-            state, before = new_state, tokens[t]
-            states[t] = state
-        target, h = tokens[used], states[used]
-        count = np.float32(max(1, len(target)))
-        wrong = _softmax(h @ p["class"] + p["class_bias"])
-        wrong[np.arange(len(target)), self.class_of[target]] -= 1
-        wrong /= count
-        slopes["class"], slopes["class_bias"] = h.T @ wrong, wrong.sum(axis=0)
-        back = wrong @ p["class"].T
-        for words, k in self._by_class(target):
-            wrong = _softmax(h[k] @ p["word"][words].T + p["word_bias"][words])
-            wrong[np.arange(len(k)), target[k] - words.start] -= 1
-            wrong /= count
-            slopes["word"][words] = wrong.T @ h[k]
-            slopes["word_bias"][words] = wrong.sum(axis=0)
-            back[k] += wrong @ p["word"][words]
-        outer = np.zeros_like(states)
-        outer[used] = back
-        old, keep, reset, new, candidate = (
-            np.stack([step[k] for step in kept]) for k in range(1, 6)
-        )
-        # What does not depend on later steps is worked out for the whole window at once.
-        to_new = (1 - keep) * (1 - new * new)
-        to_keep = (old - new) * keep * (1 - keep)
-        to_reset = candidate * reset * (1 - reset)
-        carried, back_state = np.zeros_like(state), p["state"].T
-        d_input, d_state = np.empty((2, *tokens.shape, 3 * n), np.float32)
+        for tokens, places, before, first, state in self._windows(laid, start, window):
+            slopes = self._gradients(tokens, places != NONE, before, first, state)
+            for name, (rows, slope) in slopes.items():
+                np.clip(slope, -1, 1, out=slope)
+                seen = past[name][rows]
+                seen += slope * slope
+                past[name][rows] = seen
+                slope *= rate
+                slope /= np.sqrt(seen)
+                self.p[name][rows] -= slope
+
+    def _gradients(
+        self,
+        tokens: np.ndarray,
+        used: np.ndarray,
+        before: np.ndarray,
+        first: np.ndarray,
+        state: np.ndarray,
+    ) -> dict[str, tuple[slice | np.ndarray, np.ndarray]]:
+        """Of each parameter, the rows that have slopes, and these; ``state`` moves on."""
+        n, p, every = self.hidden, self.p, slice(None)
+        states, old, new, recalled, keep, reset = self._states(before, first, state)
+        state[:] = states[-1]
+        places, target, h, groups = self._by_class(states, tokens, used)
+        share = np.float32(1 / max(1, len(target)))
+        column = np.arange(len(target))
+        wrong = _softmax(p["class"] @ h.T, share)
+        wrong[self.class_of[target], column] -= share
+        class_slope, back = wrong @ h, wrong.T @ p["class"]
+        wrong, word_slope = self._inside(h, groups), np.zeros_like(p["word"])
+        words = wrong.shape[1]
+        wrong = _softmax(wrong, share)
+        wrong[target[:words] % CLASS_WORDS, column[:words]] -= share
+        for rows, k in groups:
+            np.matmul(wrong[:, k], h[k], out=word_slope[rows])
+            back[k] += wrong[:, k].T @ p["word"][rows]
+        outer = np.zeros((tokens.size, n), np.float32)
+        outer[places] = back[:, :-1]
+        outer = np.ascontiguousarray(outer.reshape(*tokens.shape, n).transpose(0, 2, 1))
+        # What does not depend on later steps is worked out for the whole window at once: how
+        # the slope of a state acts on recalled content, both gates and new content.
+        d = np.empty((len(tokens), 4, *state.shape), np.float32)
+        to_recalled, to_keep, to_reset, to_new = d.transpose(1, 0, 2, 3)
+        np.multiply(1 - keep, 1 - new * new, out=to_new)
+        np.multiply((old - new) * keep, 1 - keep, out=to_keep)
+        np.multiply(to_new, reset, out=to_recalled)
+        recalled *= np.float32(-0.5)  # without the factor of the exponential
+        np.multiply(to_recalled * recalled, 1 - reset, out=to_reset)
+        carried, begins = np.zeros_like(state), first.any(axis=1)
         for t in range(len(tokens) - 1, -1, -1):
-            d = outer[t] + carried
-            d_new = np.multiply(d, to_new[t], out=d_input[t, :, 2 * n :])
-            np.multiply(d, to_keep[t], out=d_state[t, :, :n])
-            np.multiply(d_new, to_reset[t], out=d_state[t, :, n : 2 * n])
-            np.multiply(d_new, reset[t], out=d_state[t, :, 2 * n :])
-            carried = d_state[t] @ back_state
-            carried += np.multiply(d, keep[t], out=d)
-            if first[t].any():
-                carried[first[t]] = 0
-        d_input[:, :, : 2 * n] = d_state[:, :, : 2 * n]
-        slopes["state"] = old.reshape(-1, n).T @ d_state.reshape(-1, 3 * n)
-        token = np.concatenate([step[0] for step in kept])
-        order = np.argsort(token, kind="stable")
-        kinds, starts = np.unique(token[order], return_index=True)
-        slopes["input"][kinds] = np.add.reduceat(d_input.reshape(-1, 3 * n)[order], starts)
-        return state, before, slopes
+            own = outer[t]
+            own += carried
+            d[t] *= own
+            np.matmul(p["state"], d[t, :3].reshape(3 * n, -1), out=carried)
+            own *= keep[t]
+            carried += own
+            if begins[t]:
+                carried *= ~first[t]
+        d = d.reshape(len(tokens), 4 * n, -1).transpose(0, 2, 1).reshape(-1, 4 * n)
+        state_slope = old.transpose(0, 2, 1).reshape(-1, n).T @ d[:, : 3 * n]
+        order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
+        kinds, starts = np.unique(before.ravel()[order], return_index=True)
+        # Complex numbers add up two columns at once.
+        input_slope = np.add.reduceat(d[order, n:].view(np.complex64), starts).view(np.float32)
+        return {
+            "input": (kinds, input_slope),
+            "state": (every, state_slope),
+            "class": (every, class_slope),
+            "word": (every, word_slope),
+        }

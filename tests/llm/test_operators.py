@@ -7,7 +7,9 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 import corpus_pipeline
 from placeflow.llm import (
@@ -22,6 +24,7 @@ from placeflow.llm import (
     token_counts,
     toxicity,
 )
+from placeflow.llm.recurrent import NONE, RecurrentModel, lay_out
 from placeflow.llm.tokenizer import ByteEncoder, vocabulary_path
 
 needs_vocabulary = pytest.mark.skipif(
@@ -271,6 +274,35 @@ def test_language_model_trains_on_all_that_is_not_held_out(docs, monkeypatch):
     assert seen == [len(ROWS)]
 
 
+def test_each_distinct_word_is_worked_out_once():
+    texts = ["One two\tTWO", None, "", "two three one " * 50]
+    hashes, numbers, lengths = language_model._numbered(pa.table({"text": texts}))
+    assert lengths.tolist() == [4, 1, 1, 151] and len(hashes) == 4
+    tokens = [w for t in texts for w in [*(t or "").lower().encode().split(), b" end of text "]]
+    assert hashes[numbers].tolist() == [xxhash.xxh3_64_intdigest(w) for w in tokens]
+
+
+def test_slopes_of_the_network_against_finite_differences():
+    draw = np.random.default_rng(2)
+    model = RecurrentModel(np.arange(103, 0, -1), words=100, hidden=4)
+    for x in model.p.values():
+        x += draw.normal(0, 0.5, x.shape)
+    texts = [draw.integers(0, 103, n).astype(np.int32) for n in (14, 9, 5, 3, 2)]
+    laid = lay_out(texts, 2)  # some texts begin where another one ends
+    [(tokens, places, before, first, state)] = model._windows(laid, 7, 32)
+    slopes = model._gradients(tokens, places != NONE, before, first, state)
+    for name, (rows, slope) in slopes.items():
+        found = np.zeros_like(model.p[name])
+        found[rows] = slope
+        for at in zip(*np.unravel_index(np.argsort(-abs(found), axis=None)[:12], found.shape), strict=True):
+            kept, loss = model.p[name][at], []
+            for step in (0.01, -0.01):
+                model.p[name][at] = kept + step
+                loss.append(-model.log_likelihoods(texts, 7).sum() / sum(map(len, texts)))
+            model.p[name][at] = kept
+            assert found[at] == pytest.approx((loss[0] - loss[1]) / 0.02, rel=0.02, abs=1e-4)
+
+
 def test_nearest_vectors_against_brute_force(spark):
     points = np.random.default_rng(3).standard_normal((400, 8)).round(3)
     rows = [(k, v.tolist()) for k, v in enumerate(points)]
